@@ -60,13 +60,14 @@ def distinct_records(records: DataFrame, keys=()) -> DataFrame:
     return records.select(*keys, *CUSTOMER_COLUMNS).dropDuplicates()
 
 
-def publish(results: DataFrame, path: str, context: str, run_id: str, best_effort: bool = True) -> str | None:
-    """Append rule outcomes under a context name and run id; return an error text or None.
+def publish_runs(results: DataFrame, path: str, context: str, best_effort: bool = True) -> str | None:
+    """Append rule outcomes (with a ``run_id`` column) under a context name.
 
-    A rerun of the same run id replaces that run's rows (dynamic partition
-    overwrite of ``run_id``) instead of adding them twice.
+    A rerun of a run id replaces that run's rows (dynamic overwrite of the
+    ``run_id`` partition) instead of adding them twice. With ``best_effort``
+    a failure is logged and returned as text; the caller's data write goes on.
     """
-    out = results.withColumns({"context": F.lit(context), "run_id": F.lit(run_id)})
+    out = results.withColumn("context", F.lit(context))
     try:
         (
             out.write.mode("overwrite")
@@ -82,6 +83,11 @@ def publish(results: DataFrame, path: str, context: str, run_id: str, best_effor
         return str(exc)
 
 
+def publish(results: DataFrame, path: str, context: str, run_id: str, best_effort: bool = True) -> str | None:
+    """Publish one run's rule outcomes under ``run_id`` (see :func:`publish_runs`)."""
+    return publish_runs(results.withColumn("run_id", F.lit(run_id)), path, context, best_effort)
+
+
 def curate(
     spark: SparkSession,
     objects: DataFrame,
