@@ -200,3 +200,39 @@ def dataset_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("rejected", zero).alias("rejected"),
         F.coalesce("records", zero).alias("records"),
     )
+
+
+# DuckDB statements of what some of these reports return, over a view named
+# ``landed_objects`` (used by the tests as an independent oracle).
+OBJECT_VERSION_HISTORY_SQL = """
+SELECT object_id, bucket, object_key,
+       CAST(row_number() OVER w AS INTEGER) AS version_no,
+       lag(object_id) OVER w AS previous_id,
+       (lag(etag) OVER w IS NULL OR etag <> lag(etag) OVER w) AS changed,
+       size_bytes - lag(size_bytes) OVER w AS size_delta
+FROM landed_objects
+WINDOW w AS (PARTITION BY bucket, object_key ORDER BY landed_at, object_id)
+"""
+
+LATE_FILE_REPORT_SQL = """
+SELECT object_id, bucket, object_key, folder_date, landed_date,
+       CAST(landed_date - folder_date AS INTEGER) AS days_late
+FROM (
+  SELECT object_id, bucket, object_key,
+         TRY_CAST(nullif(regexp_extract(object_key, '(?:^|/)(?:day|ingest_date)=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '') AS DATE) AS folder_date,
+         CAST(timezone('UTC', landed_at) AS DATE) AS landed_date
+  FROM landed_objects)
+WHERE landed_date > folder_date
+"""
+
+OVERWRITTEN_OBJECTS_SQL = """
+SELECT bucket, object_key, count(*) AS versions, count(DISTINCT etag) AS distinct_etags,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       bool_and(object_id = latest_id OR size_bytes < latest_size) AS grew
+FROM (
+  SELECT *, arg_max(object_id, (landed_at, object_id)) OVER k AS latest_id,
+            arg_max(size_bytes, (landed_at, object_id)) OVER k AS latest_size
+  FROM landed_objects WINDOW k AS (PARTITION BY bucket, object_key))
+GROUP BY bucket, object_key
+HAVING count(*) >= 2
+"""
