@@ -124,12 +124,10 @@ def parse(objects: DataFrame) -> DataFrame:
         }
     )
     text = csvtext.strip_bom(body).cast("string")
-    parsed = parsed.withColumn(
-        "recs",
-        F.when(
-            F.col("utf8"), csvtext.by_separator(sc, lambda s: csvtext.split_records(text, s))
-        ).otherwise(F.array().cast("array<string>")),
-    )
+    # Records are cut even from invalid UTF-8 (undecodable bytes become U+FFFD),
+    # so a rejected file's header can still be reported; its records never
+    # reach customer rows because rejected objects are filtered out.
+    parsed = parsed.withColumn("recs", csvtext.by_separator(sc, lambda s: csvtext.split_records(text, s)))
     header = csvtext.by_separator(sc, lambda s: csvtext.split_fields(F.get(F.col("recs"), 0), s))
     parsed = parsed.withColumn("names", F.transform(header, lambda x: F.lower(F.trim(x))))
     parsed = parsed.withColumn(
