@@ -1,10 +1,15 @@
 """Ordered operations within groups that stay balanced when one group is huge.
 
 A window partitioned by a key sends the whole key to one task; a key that
-holds a third of all rows becomes a straggler. Here rows are range
-partitioned on (key, order) instead, so a hot key is cut into contiguous
-slices over many tasks. Each slice is processed on its own and the value
-that crosses a slice boundary is carried in from a small per-slice summary.
+holds a third of all rows becomes a straggler. Here rows are cut into
+contiguous slices of the (key, order) sequence, so a hot key is spread over
+many tasks; each slice is processed on its own and the value that crosses a
+slice boundary is carried in from a small per-slice summary.
+
+Slice boundaries come from a bounded random sample (at most
+``SAMPLE_PER_SLICE`` rows per slice, taken in one pass with a top-k), and a
+row's slice is a pure function of its (key, order) values: every branch of
+the plan, and every retry after a lost executor, assigns it the same slice.
 """
 
 from __future__ import annotations
@@ -14,11 +19,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLE_PER_SLICE = 32
+SAMPLE_SEED = 20260101
+MAX_SLICES = 1024
+
 
 def _parts(df: DataFrame, n: int | None) -> int:
     if n:
-        return n
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(n, MAX_SLICES)
+    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+
+
+def with_slices(df: DataFrame, cols: Sequence[str], num_slices: int | None = None) -> DataFrame:
+    """Add ``_slice``: the index of the contiguous range of ``cols`` order holding each row."""
+    n = _parts(df, num_slices)
+    names = [f"s{i}" for i in range(len(cols))]
+    row = F.struct(*[F.col(c).alias(a) for c, a in zip(cols, names)])
+    if n <= 1:
+        return df.withColumn("_slice", F.lit(0))
+    # A bounded uniform sample: top-k by a seeded random number, then sorted.
+    sample = (
+        df.select(row.alias("_s"))
+        .orderBy(F.rand(SAMPLE_SEED))
+        .limit(SAMPLE_PER_SLICE * n)
+        .orderBy("_s")
+        .collect()
+    )
+    bounds = []
+    for i in range(1, n):
+        if not sample:
+            break
+        b = sample[i * len(sample) // n]["_s"]
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
+    types = [df.schema[c].dataType for c in cols]
+    lits = [F.struct(*[F.lit(v).cast(t).alias(a) for v, t, a in zip(b, types, names)]) for b in bounds]
+
+    def node(lo: int, hi: int) -> Column:
+        # Rows reaching here are at or above bound lo-1 and below bound hi.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(row >= lits[mid], node(mid + 1, hi)).otherwise(node(lo, mid))
+
+    return df.withColumn("_slice", node(0, len(lits)))
 
 
 def lag_within(
@@ -34,18 +78,17 @@ def lag_within(
     ``row_number`` over ``partitionBy(keys).orderBy(order)``.
     """
     keys, order, values = list(keys), list(order), list(values)
-    ranged = df.repartitionByRange(_parts(df, num_slices), *keys, *order).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    sliced = with_slices(df, [*keys, *order], num_slices)
     w = Window.partitionBy("_slice", *keys).orderBy(*order)
-    local = ranged.withColumns(
+    local = sliced.withColumns(
         {"_rn": F.row_number().over(w), **{f"_lag_{v}": F.lag(v).over(w) for v in values}}
     )
     last = F.struct(
         *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
         *[F.col(v).alias(f"v_{v}") for v in values],
     )
-    summary = ranged.groupBy("_slice", *keys).agg(F.max(last).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    summary = sliced.groupBy("_slice", *keys).agg(F.max(last).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    # At most one summary row per slice and key: the hot key has one per slice.
     ws = Window.partitionBy(*keys).orderBy("_slice")
     summary = summary.select(
         "_slice",
@@ -71,16 +114,14 @@ def last_non_null_within(
 ) -> DataFrame:
     """Add ``prev_nn_<value>``: the latest non-null ``value`` strictly before each row in its key."""
     keys, order = list(keys), list(order)
-    ranged = df.repartitionByRange(_parts(df, num_slices), *keys, *order).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    sliced = with_slices(df, [*keys, *order], num_slices)
     w = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(w))
+    local = sliced.withColumn("_local", F.last(value, ignorenulls=True).over(w))
     nn = F.when(
         F.col(value).isNotNull(),
         F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(value).alias("v")),
     )
-    summary = ranged.groupBy("_slice", *keys).agg(F.max(nn).alias("_last"))
+    summary = sliced.groupBy("_slice", *keys).agg(F.max(nn).alias("_last"))
     ws = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select("_slice", *keys, F.max("_last").over(ws).alias("_carry"))
     out = local.join(summary, ["_slice", *keys])

@@ -10,7 +10,7 @@ from lakeward.operators.components import components, star_edges
 from lakeward.operators.ordered import lag_within, last_non_null_within
 
 
-def hot_rows(n=400, seed=7):
+def hot_rows(n=3000, seed=7):
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -40,8 +40,8 @@ def test_last_non_null_within_matches_window(spark):
 
 def test_asof_latest_matches_brute_force(spark):
     rnd = random.Random(3)
-    versions = [("hot" if i % 2 else f"k{i % 7}", rnd.randrange(100), i) for i in range(300)]
-    probes = [(j, "hot" if j % 3 else f"k{j % 9}", rnd.randrange(110)) for j in range(200)] + [(999, None, 5)]
+    versions = [("hot" if i % 2 else f"k{i % 7}", rnd.randrange(1000), i) for i in range(3000)]
+    probes = [(j, "hot" if j % 3 else f"k{j % 9}", rnd.randrange(1100)) for j in range(2000)] + [(99999, None, 5)]
     v = spark.createDataFrame(versions, "key string, t int, vid int")
     p = spark.createDataFrame(probes, "pid int, key string, pt int")
     got = {r.pid: r.asof_vid for r in asof_latest(p, v, ["key"], "pt", "t", "vid", "vid").collect()}
