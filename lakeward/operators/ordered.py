@@ -87,7 +87,9 @@ def lag_within(
         *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
         *[F.col(v).alias(f"v_{v}") for v in values],
     )
-    summary = sliced.groupBy("_slice", *keys).agg(F.max(last).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    # Summarized from the windowed rows: already clustered by (slice, key), so
+    # both consumers share one shuffle of the input.
+    summary = local.groupBy("_slice", *keys).agg(F.max(last).alias("_last"), F.count(F.lit(1)).alias("_n"))
     # At most one summary row per slice and key: the hot key has one per slice.
     ws = Window.partitionBy(*keys).orderBy("_slice")
     summary = summary.select(
@@ -121,7 +123,7 @@ def last_non_null_within(
         F.col(value).isNotNull(),
         F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(value).alias("v")),
     )
-    summary = sliced.groupBy("_slice", *keys).agg(F.max(nn).alias("_last"))
+    summary = local.groupBy("_slice", *keys).agg(F.max(nn).alias("_last"))
     ws = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select("_slice", *keys, F.max("_last").over(ws).alias("_carry"))
     out = local.join(summary, ["_slice", *keys])
