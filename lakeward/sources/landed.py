@@ -113,21 +113,28 @@ def parse(objects: DataFrame) -> DataFrame:
     ``recs`` (raw records, blank lines skipped, header first), ``names``
     (header names trimmed and lower-cased), ``n_header`` and ``reject``
     (null, or the first failing reason).
+
+    ``recs`` comes out of a generator (a one-element ``inline``), which
+    predicates are never pushed beneath: filters on the parsed columns stay
+    above it instead of being inlined into the scan, where they would
+    re-tokenize every body once per reference, before the tree filter and
+    before the work is spread over tasks.
     """
     sc = F.col("is_partner")
     body = F.col("body")
-    parsed = spread(objects).withColumns(
+    text = csvtext.strip_bom(body).cast("string")
+    # Records are cut even from invalid UTF-8 (undecodable bytes become U+FFFD),
+    # so a rejected file's header can still be reported; its records never
+    # reach customer rows because rejected objects are filtered out.
+    recs = csvtext.by_separator(sc, lambda s: csvtext.split_records(text, s))
+    parsed = spread(objects).withColumn("is_partner", _is_partner_key(F.col("object_key")))
+    parsed = parsed.select("*", F.inline(F.array(F.struct(recs.alias("recs")))))
+    parsed = parsed.withColumns(
         {
-            "is_partner": _is_partner_key(F.col("object_key")),
             "utf8": csvtext.is_utf8(body),
             "has_bom": F.substring(body, 1, 3) == F.lit(csvtext.BOM),
         }
     )
-    text = csvtext.strip_bom(body).cast("string")
-    # Records are cut even from invalid UTF-8 (undecodable bytes become U+FFFD),
-    # so a rejected file's header can still be reported; its records never
-    # reach customer rows because rejected objects are filtered out.
-    parsed = parsed.withColumn("recs", csvtext.by_separator(sc, lambda s: csvtext.split_records(text, s)))
     header = csvtext.by_separator(sc, lambda s: csvtext.split_fields(F.get(F.col("recs"), 0), s))
     parsed = parsed.withColumn("names", F.transform(header, lambda x: F.lower(F.trim(x))))
     parsed = parsed.withColumn(
@@ -147,18 +154,25 @@ def records(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     Columns: ``keep`` (object columns carried along), ``record_no`` (1-based
     among data records), ``fields`` (values), ``field_count``, ``expected``
     (header width) and ``bad`` (field count differs from the header's).
+
+    Records are tokenized inside the exploded array, so ``fields`` is a
+    generated column: later filters and projections read it, never redo it.
     """
     keep = list(keep)
     sc = F.col("is_partner")
-    exploded = parsed.where(F.col("reject").isNull()).select(
-        *keep, "is_partner", "names", "n_header", F.posexplode("recs").alias("_pos", "_rec")
-    ).where(F.col("_pos") >= 1)
-    fields = csvtext.by_separator(sc, lambda s: csvtext.split_fields(F.col("_rec"), s))
+    data = F.slice(F.col("recs"), 2, F.greatest(F.size(F.col("recs")), F.lit(1)))
+    tokenized = F.transform(data, lambda r: csvtext.by_separator(sc, lambda s: csvtext.split_fields(r, s)))
+    exploded = parsed.select(
+        *keep,
+        "names",
+        "n_header",
+        F.posexplode_outer(F.when(F.col("reject").isNull(), tokenized)).alias("_pos", "fields"),
+    ).where(F.col("_pos").isNotNull())
     out = exploded.select(
         *keep,
         "names",
-        F.col("_pos").cast("int").alias("record_no"),
-        fields.alias("fields"),
+        (F.col("_pos") + 1).cast("int").alias("record_no"),
+        "fields",
         F.col("n_header").alias("expected"),
     ).withColumn("field_count", F.size("fields").cast("int"))
     return out.withColumn("bad", F.col("field_count") != F.col("expected"))
