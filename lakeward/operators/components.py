@@ -42,19 +42,20 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.min("label").alias("nb_label")
         )
         prop = labels.join(nb, "node", "left").select(
-            "node", F.least("label", F.coalesce("nb_label", "label")).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nb_label", "label")).alias("label")
         )
         # Pointer jumping: adopt the label of my label.
         jump = prop.join(
             prop.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
+        ).select(
+            "node",
+            F.least("label", F.coalesce("label2", "label")).alias("label"),
+            "old",
+        ).withColumn("changed", F.col("label") != F.col("old"))
         # Each round reads the previous labels twice; a reliable checkpoint
         # keeps the plan from doubling per round and survives lost executors.
         jump = jump.checkpoint()
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jump
-        if changed == 0:
+        labels = jump.select("node", "label")
+        if jump.where(F.col("changed")).limit(1).count() == 0:
             break
     return labels

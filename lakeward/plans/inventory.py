@@ -236,3 +236,49 @@ FROM (
 GROUP BY bucket, object_key
 HAVING count(*) >= 2
 """
+
+LANDING_TREE_SNAPSHOT_SQL = f"""
+SELECT bucket, object_key,
+       arg_max(object_id, (landed_at, object_id)) AS object_id,
+       max(landed_at) AS landed_at,
+       arg_max(size_bytes, (landed_at, object_id)) AS size_bytes,
+       arg_max(etag, (landed_at, object_id)) AS etag,
+       count(*) AS versions
+FROM landed_objects
+WHERE landed_at <= TIMESTAMPTZ '{DEFAULT_SNAPSHOT_AT}+00'
+GROUP BY bucket, object_key
+"""
+
+MANIFEST_DIFF_SQL = f"""
+WITH t1 AS (
+  SELECT bucket, object_key, arg_max(object_id, (landed_at, object_id)) AS old_id
+  FROM landed_objects WHERE landed_at <= TIMESTAMPTZ '{DEFAULT_DIFF_FROM}+00' GROUP BY ALL),
+t2 AS (
+  SELECT bucket, object_key, arg_max(object_id, (landed_at, object_id)) AS new_id
+  FROM landed_objects WHERE landed_at <= TIMESTAMPTZ '{DEFAULT_DIFF_TO}+00' GROUP BY ALL)
+SELECT t2.bucket, t2.object_key,
+       CASE WHEN old_id IS NULL THEN 'ADDED' ELSE 'REWRITTEN' END AS change, old_id, new_id
+FROM t2 LEFT JOIN t1 USING (bucket, object_key)
+WHERE old_id IS NULL OR old_id <> new_id
+"""
+
+EVENT_COVERAGE_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, bucket, object_key, event_time FROM validate_requests)
+SELECT 'unannounced' AS kind, o.object_id, CAST(NULL AS BIGINT) AS event_id, o.bucket, o.object_key
+FROM landed_objects o
+WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.bucket = o.bucket AND ev.object_key = o.object_key AND ev.event_time = o.landed_at)
+UNION ALL
+SELECT 'orphan', CAST(NULL AS BIGINT), ev.event_id, ev.bucket, ev.object_key
+FROM ev
+WHERE NOT EXISTS (SELECT 1 FROM landed_objects o WHERE ev.bucket = o.bucket AND ev.object_key = o.object_key AND ev.event_time = o.landed_at)
+"""
+
+HOT_KEY_REPORT_SQL = f"""
+WITH v AS (SELECT bucket, object_key, count(*) AS versions FROM landed_objects GROUP BY ALL),
+top AS (SELECT * FROM v ORDER BY versions DESC, bucket, object_key LIMIT {DEFAULT_TOP_KEYS}),
+e AS (SELECT bucket, object_key, count(DISTINCT event_id) AS events FROM validate_requests GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY versions DESC, top.bucket, top.object_key) AS INTEGER) AS rank,
+       top.bucket, top.object_key, versions, coalesce(events, 0) AS events,
+       versions / (SELECT count(*) FROM landed_objects) AS share
+FROM top LEFT JOIN e USING (bucket, object_key)
+"""
