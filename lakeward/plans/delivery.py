@@ -167,10 +167,12 @@ def reprocess_late_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_
     return back.select("day", *CUSTOMER_COLUMNS)
 
 
-def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite a Parquet folder into files near ``target_bytes``; return the file count.
+def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> tuple[int, str | None]:
+    """Rewrite a Parquet folder into files near ``target_bytes``.
 
-    The folder is replaced in one swap, so readers see the old files or the new ones.
+    The folder is replaced in one swap, so readers see the old files or the
+    new ones. Returns the new file count and the folder the old files were
+    retired to (kept, not deleted).
     """
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -179,8 +181,10 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
     df = spark.read.parquet(path)
     # Materialize through the shared checkpoint folder so the swap never reads the target.
     df = df.checkpoint()
-    replace_folder(spark, df.repartition(files), path, lambda d, p: write_table(d, p, "parquet", mode="errorifexists"))
-    return files
+    retired = replace_folder(
+        spark, df.repartition(files), path, lambda d, p: write_table(d, p, "parquet", mode="errorifexists")
+    )
+    return files, retired
 
 
 def compact_curated_files(spark: SparkSession, tables_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

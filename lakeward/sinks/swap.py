@@ -2,7 +2,9 @@
 
 New files are written to a staging folder beside the target; the target is
 then swapped in by renames, so readers of the target path see either the
-old set of files or the new one, never a mix.
+old set of files or the new one, never a mix. The old files are not
+deleted: they stay in a retired folder beside the target, whose path is
+returned, for the owner of the data to remove once no reader needs them.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def replace_folder(spark: SparkSession, df: DataFrame, target: str, write) -> None:
-    """Write ``df`` with ``write(df, path)`` to a staging folder, then swap it in for ``target``."""
+def replace_folder(spark: SparkSession, df: DataFrame, target: str, write) -> str | None:
+    """Write ``df`` with ``write(df, path)`` to a staging folder, then swap it in for ``target``.
+
+    Returns the retired folder holding the previous files, or None if there were none.
+    """
     tag = uuid.uuid4().hex[:12]
     staging = f"{target.rstrip('/')}.__staging-{tag}"
     retired = f"{target.rstrip('/')}.__retired-{tag}"
@@ -40,6 +45,4 @@ def replace_folder(spark: SparkSession, df: DataFrame, target: str, write) -> No
         if had_old:
             fs.rename(r, t)
         raise OSError(f"could not publish {target}")
-    if had_old:
-        # The retired folder was made by this call; remove only it.
-        fs.delete(r, True)
+    return retired if had_old else None
