@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.values import digits_id, first_folder, strict_boolean, strict_date, utc_date
-from lakeward.plans.curation import distinct_records, quarantine_rows
+from lakeward.functions.values import first_folder, strict_boolean, strict_date, utc_date
+from lakeward.plans.curation import distinct_records
 from lakeward.plans.quality import curated_rows
 from lakeward.plans.scans import scan_customers
 from lakeward.session import new_work_path

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.values import email_domain, first_folder, utc_month
+from lakeward.functions.values import first_folder, utc_month
 from lakeward.operators import quality
 from lakeward.sources import landed
 from lakeward.zones import CUSTOMER_COLUMNS
