@@ -1,9 +1,12 @@
 """Continuous versions of the lake jobs, on Structured Streaming.
 
-Sources are the landing tables read as file streams; every sink is a
+Sources are landing tables read as file streams. Every sink is a
 ``foreachBatch`` that writes the batch's result under ``batch_id=N`` with
 overwrite, so a batch replayed after a restart replaces its own output and
-never adds it twice. Checkpoints live under the shared folder.
+never adds it twice. Where an answer must be given once per key forever
+(events, folders), the earlier batches' output is the memory: each batch is
+anti-joined with the answers of batches before it, so no streaming state
+grows without bound. Checkpoints live under the shared folder.
 """
 
 from __future__ import annotations
@@ -20,115 +23,159 @@ from lakeward.sinks.swap import exists
 from lakeward.sources import landed
 
 LATENESS = "1 day"
+PUT = "ObjectCreated:Put"
+MULTIPART = "ObjectCreated:CompleteMultipartUpload"
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A landing table read as a file stream (new files under the folder are new input)."""
-    schema = spark.read.parquet(f"{tables_dir}/{name}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Files named ``<name>*.parquet`` in a folder, read as a stream (new files are new input)."""
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
+    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(tables_dir)
+    return r.parquet(folder)
 
 
-def run_to_end(df: DataFrame, checkpoint: str, handler) -> None:
-    """Process everything available now through ``handler(batch, batch_id)``, then stop."""
-    q = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler).trigger(availableNow=True).start()
-    q.awaitTermination()
+def run(df: DataFrame, checkpoint: str, handler) -> None:
+    """Process everything available through ``handler(batch, batch_id)``, then stop.
 
+    Progress is kept in ``checkpoint``: a later call with the same checkpoint
+    resumes after the last committed batch, and a batch that was started but
+    not committed is replayed with its own batch id.
+    """
+    df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler).trigger(
+        availableNow=True
+    ).start().awaitTermination()
 
-def batch_writer(path: str):
-    """A foreachBatch handler writing each batch to ``path/batch_id=N`` (replays overwrite)."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Output of the batches before ``batch_id``, or None before the first one."""
+    if not exists(spark, path):
+        return None
+    out = spark.read.parquet(path)
+    return out.where(F.col("batch_id") < batch_id)
 
-    return write
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
-def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct events per hour of event time and bucket, from the event stream."""
-    ev = table_stream(spark, tables_dir, "validate_requests")
-    # Redeliveries are dropped by event_id; state is kept until a day past the event.
-    ev = ev.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
-    out = new_work_path(spark, "event-counts")
+
+# ---------------------------------------------------------------- event counts
+def count_events(events: DataFrame, out: str, checkpoint: str) -> None:
+    """Hourly distinct events per bucket; redeliveries dropped within a day of lateness."""
+    ev = events.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         agg = batch.groupBy(utc_hour_start(F.col("event_time")).alias("window_start"), "bucket").agg(
             F.count_distinct("event_id").alias("events"),
-            F.count_if(F.col("event_name") == "ObjectCreated:Put").alias("puts"),
-            F.count_if(F.col("event_name") == "ObjectCreated:CompleteMultipartUpload").alias("multipart"),
+            F.count_if(F.col("event_name") == PUT).alias("puts"),
+            F.count_if(F.col("event_name") == MULTIPART).alias("multipart"),
         )
         agg.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    run_to_end(ev, new_work_path(spark, "event-counts-ckpt"), handle)
-    if not exists(spark, out):
-        return spark.createDataFrame([], "window_start timestamp, bucket string, events bigint, puts bigint, multipart bigint")
-    parts = spark.read.parquet(out)
+    run(ev, checkpoint, handle)
+
+
+def event_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The hourly counts so far: per-batch partial counts summed."""
+    parts = _read_or_empty(spark, out, "window_start timestamp, bucket string, events bigint, puts bigint, multipart bigint")
     return parts.groupBy("window_start", "bucket").agg(
         F.sum("events").alias("events"), F.sum("puts").alias("puts"), F.sum("multipart").alias("multipart")
     )
 
 
+def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events per hour of event time and bucket, from the event stream."""
+    out = new_work_path(spark, "event-counts")
+    count_events(table_stream(spark, tables_dir, "validate_requests"), out, new_work_path(spark, "event-counts-ckpt"))
+    return event_counts(spark, out)
+
+
+# ---------------------------------------------------------------- header verdicts
+def validate_stream(events: DataFrame, objects: DataFrame, out: str, checkpoint: str) -> None:
+    """Answer each distinct event once, however late a redelivery comes."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["event_id"])
+        earlier = _earlier(spark, out, batch_id)
+        if earlier is not None:
+            fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
+        verdicts = validate_events(fresh, objects).select("event_id", "bucket", "object_key", "status", "message")
+        verdicts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    run(events, checkpoint, handle)
+
+
 def streaming_header_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header verdicts for each distinct event as events stream in, each answered once."""
-    objects = landed.load(spark, tables_dir)
-    ev = table_stream(spark, tables_dir, "validate_requests")
-    ev = ev.withWatermark("event_time", "3650 days").dropDuplicates(["event_id"])
     out = new_work_path(spark, "header-verdicts")
+    validate_stream(
+        table_stream(spark, tables_dir, "validate_requests"), landed.load(spark, tables_dir), out, new_work_path(spark, "header-verdicts-ckpt")
+    )
+    return spark.read.parquet(out).select("event_id", "bucket", "object_key", "status", "message")
+
+
+# ---------------------------------------------------------------- customer upsert
+def upsert_stream(versions: DataFrame, table: str, checkpoint: str) -> None:
+    """Merge each micro-batch of object versions into the latest-wins customer table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = validate_events(batch, objects).select("event_id", "bucket", "object_key", "status", "message")
-        verdicts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        customer_plans.merge_batch(batch.sparkSession, customer_plans.keyed_records(batch), table)
 
-    run_to_end(ev, new_work_path(spark, "header-verdicts-ckpt"), handle)
-    return spark.read.parquet(out).select("event_id", "bucket", "object_key", "status", "message")
+    run(versions, checkpoint, handle)
 
 
 def streaming_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-wins customer table, merged one micro-batch of object versions at a time."""
-    versions = table_stream(spark, tables_dir, "landed_objects")
     table = new_work_path(spark, "customers-stream")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = customer_plans.keyed_records(batch)
-        customer_plans.merge_batch(batch.sparkSession, recs, table)
-
-    run_to_end(versions, new_work_path(spark, "customers-stream-ckpt"), handle)
+    upsert_stream(table_stream(spark, tables_dir, "landed_objects"), table, new_work_path(spark, "customers-stream-ckpt"))
     return spark.read.parquet(f"{table}/data").drop("_object_id", "_record_no")
 
 
-def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected versions and bad records routed to a quarantine table as versions land."""
-    versions = table_stream(spark, tables_dir, "landed_objects")
-    out = new_work_path(spark, "quarantine-stream")
-    good = new_work_path(spark, "curated-stream")
+# ---------------------------------------------------------------- quarantine
+def quarantine_stream(versions: DataFrame, out: str, good: str, checkpoint: str) -> None:
+    """Route rejected versions and bad records to quarantine, good records onward."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = landed.parse(landed.both_buckets(batch)).drop("body")
+        parsed = landed.parse(landed.csv_objects(batch)).drop("body")
         quarantine_rows(parsed, ["object_id", "object_key"]).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         landed.customer_records(parsed, keep=("object_id", "object_key")).write.mode("overwrite").parquet(
             f"{good}/batch_id={batch_id}"
         )
 
-    run_to_end(versions, new_work_path(spark, "quarantine-stream-ckpt"), handle)
-    return spark.read.parquet(out).select("object_id", "object_key", "record_no", "reason")
+    run(versions, checkpoint, handle)
 
 
-def streaming_new_folder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first version to land in each leaf folder, announced once."""
-    versions = table_stream(spark, tables_dir, "landed_objects").select("object_id", "bucket", "object_key", "landed_at")
-    out = new_work_path(spark, "folder-alerts")
+def streaming_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected versions and bad records routed to a quarantine table as versions land."""
+    out = new_work_path(spark, "quarantine-stream")
+    quarantine_stream(
+        table_stream(spark, tables_dir, "landed_objects"), out, new_work_path(spark, "curated-stream"), new_work_path(spark, "quarantine-stream-ckpt")
+    )
+    return _read_or_empty(spark, out, "object_id bigint, object_key string, record_no int, reason string").select(
+        "object_id", "object_key", "record_no", "reason"
+    )
+
+
+# ---------------------------------------------------------------- folder alerts
+def folder_alert_stream(versions: DataFrame, out: str, checkpoint: str) -> None:
+    """Announce the first version of every leaf folder not announced by an earlier batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("bucket", parent_folder(F.col("object_key")).alias("folder")).agg(
             F.min(F.struct("landed_at", "object_id")).alias("_f")
         ).select("bucket", "folder", F.col("_f.object_id").alias("first_id"), F.col("_f.landed_at").alias("first_landed"))
-        if exists(batch.sparkSession, out):
-            known = batch.sparkSession.read.parquet(out).select("bucket", "folder")
-            earlier = known.where(F.col("batch_id") != batch_id) if "batch_id" in known.columns else known
+        earlier = _earlier(batch.sparkSession, out, batch_id)
+        if earlier is not None:
             firsts = firsts.join(earlier.select("bucket", "folder"), ["bucket", "folder"], "left_anti")
         firsts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    run_to_end(versions, new_work_path(spark, "folder-alerts-ckpt"), handle)
+    run(versions.select("object_id", "bucket", "object_key", "landed_at"), checkpoint, handle)
+
+
+def streaming_new_folder_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first version to land in each leaf folder, announced once."""
+    out = new_work_path(spark, "folder-alerts")
+    folder_alert_stream(table_stream(spark, tables_dir, "landed_objects"), out, new_work_path(spark, "folder-alerts-ckpt"))
     return spark.read.parquet(out).select("bucket", "folder", "first_id", "first_landed")
