@@ -33,27 +33,29 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component: (node, label)."""
     spark = nodes.sparkSession
     shared_dir(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
+    # Both directions plus a self-loop per node: one grouped min then yields
+    # the smallest label among a node and its neighbours.
+    und = (
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .unionByName(labels.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+    ).checkpoint()
     for _ in range(MAX_ROUNDS):
-        # Neighbour propagation: the smallest label among a node and its neighbours.
-        nb = und.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("label").alias("nb_label")
-        )
-        prop = labels.join(nb, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nb_label", "label")).alias("label")
+        # Neighbour propagation.
+        prop = und.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
+            F.min("label").alias("label")
         )
         # Pointer jumping: adopt the label of my label.
-        jump = prop.join(
-            prop.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select(
-            "node",
-            F.least("label", F.coalesce("label2", "label")).alias("label"),
-            "old",
-        ).withColumn("changed", F.col("label") != F.col("old"))
-        # Each round reads the previous labels twice; a reliable checkpoint
-        # keeps the plan from doubling per round and survives lost executors.
+        jump = (
+            prop.join(prop.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
+            .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
+            .join(labels.withColumnRenamed("label", "old"), "node")
+            .withColumn("changed", F.col("label") != F.col("old"))
+        )
+        # Each round reads the previous labels several times; a reliable
+        # checkpoint keeps the plan from growing per round and survives lost
+        # executors.
         jump = jump.checkpoint()
         labels = jump.select("node", "label")
         if jump.where(F.col("changed")).limit(1).count() == 0:
