@@ -130,7 +130,7 @@ def streaming_customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     """The latest-wins customer table, merged one micro-batch of object versions at a time."""
     table = new_work_path(spark, "customers-stream")
     upsert_stream(table_stream(spark, tables_dir, "landed_objects"), table, new_work_path(spark, "customers-stream-ckpt"))
-    return spark.read.parquet(f"{table}/data").drop("_object_id", "_record_no")
+    return customer_plans.read_customer_table(spark, table)
 
 
 # ---------------------------------------------------------------- quarantine

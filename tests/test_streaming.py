@@ -52,7 +52,7 @@ def test_customer_upsert_stream_resumes(spark, sf001, tmp_path):
     jobs.upsert_stream(jobs.table_stream(spark, str(tmp_path), "landed_objects", 1), table, ckpt)
     land(3)
     jobs.upsert_stream(jobs.table_stream(spark, str(tmp_path), "landed_objects", 1), table, ckpt)
-    got = Counter(tuple(r) for r in spark.read.parquet(f"{table}/data").drop("_object_id", "_record_no").collect())
+    got = Counter(tuple(r) for r in customers.read_customer_table(spark, table).collect())
     exp = Counter(tuple(r) for r in customers.customer_latest_upsert(spark, sf001).collect())
     assert got == exp
 
@@ -67,3 +67,16 @@ def test_folder_alerts_once_per_folder(spark, sf001, tmp_path):
     objects = landed.load(spark, sf001)
     folders = {(r.bucket, r.object_key.rsplit("/", 1)[0] + "/" if "/" in r.object_key else "") for r in objects.select("bucket", "object_key").collect()}
     assert {tuple(r) for r in rows} == folders
+
+
+def test_merge_twice_and_half_written_snapshot(spark, sf001):
+    objects = landed.load(spark, sf001)
+    recs = customers.keyed_records(objects)
+    table = new_work_path(spark, "t-merge")
+    customers.merge_batch(spark, recs, table)
+    first = Counter(tuple(r) for r in customers.read_customer_table(spark, table).collect())
+    customers.merge_batch(spark, recs, table)
+    assert Counter(tuple(r) for r in customers.read_customer_table(spark, table).collect()) == first
+    # A later snapshot whose commit part was never written is ignored.
+    spark.range(3).write.parquet(f"{table}/v=999999999-deadbeef/data")
+    assert Counter(tuple(r) for r in customers.read_customer_table(spark, table).collect()) == first
