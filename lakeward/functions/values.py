@@ -6,6 +6,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ _HOUR_MICROS = 3_600_000_000
 
 
 # ---------------------------------------------------------------- time (UTC)
+def utc_timestamp(text: str) -> Column:
+    """A 'yyyy-MM-dd HH:mm:ss' UTC wall-clock text as a timestamp literal, in any session zone."""
+    instant = datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
+    epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    micros = (instant - epoch) // datetime.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))

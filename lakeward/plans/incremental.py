@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.values import next_run_date, utc_at
+from lakeward.functions.values import next_run_date, utc_at, utc_timestamp
 from lakeward.operators import quality
 from lakeward.plans.curation import distinct_records, publish_runs, quarantine_rows
 from lakeward.session import new_work_path, read_table
@@ -68,7 +68,7 @@ def curate_incremental(
     """
     versions = run_versions(objects)
     if until is not None:
-        versions = versions.where(utc_at(F.col("run_date"), CURATE_RUN_HOUR) <= F.lit(until).cast("timestamp_ntz").cast("timestamp"))
+        versions = versions.where(utc_at(F.col("run_date"), CURATE_RUN_HOUR) <= utc_timestamp(until))
     if exists(spark, state):
         versions = versions.join(spark.read.parquet(state), "object_id", "left_anti")
     parsed = landed.parse(versions).drop("body").checkpoint()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeward.functions.values import first_folder, utc_date
+from lakeward.functions.values import first_folder, utc_date, utc_timestamp
 from lakeward.operators.joins import checked_broadcast
 from lakeward.operators.ordered import lag_within
 from lakeward.session import read_table
@@ -25,7 +25,7 @@ DEFAULT_TOP_KEYS = 20
 
 def _ts(value: str):
     """A UTC wall-clock text as a timestamp, whatever the session time zone."""
-    return F.to_utc_timestamp(F.lit(value).cast("timestamp_ntz"), "UTC")
+    return utc_timestamp(value)
 
 
 def _meta(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions import csvtext
-from lakeward.functions.values import first_folder, is_csv_key
+from lakeward.functions.values import first_folder, is_csv_key, utc_timestamp
 from lakeward.operators.joins import semi_join_checked
 from lakeward.session import read_table
 from lakeward.zones import CUSTOMER_COLUMNS, PARTNER_BUCKET, PARTNER_PREFIX, RAW_BUCKET
@@ -65,7 +65,7 @@ def latest_versions(objects: DataFrame, as_of: Column | str | None = None) -> Da
     """
     meta = objects.select("bucket", "object_key", "landed_at", "object_id")
     if as_of is not None:
-        limit = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
+        limit = utc_timestamp(as_of) if isinstance(as_of, str) else as_of
         meta = meta.where(F.col("landed_at") <= limit)
     return meta.groupBy("bucket", "object_key").agg(
         F.max(F.struct("landed_at", "object_id")).alias("_v"),
