@@ -13,7 +13,7 @@ from lakeward.plans.quality import curated_rows
 from lakeward.plans.scans import scan_customers
 from lakeward.session import new_work_path
 from lakeward.sinks.swap import replace_folder
-from lakeward.sinks.writers import write_csv, write_table
+from lakeward.sinks.writers import read_back, write_csv, write_table
 from lakeward.sources import landed
 from lakeward.zones import CUSTOMER_COLUMNS
 
@@ -45,7 +45,7 @@ def partitioned_parquet_sink(spark: SparkSession, tables_dir: str, day: str = DE
     recs = recs.select("object_key", "record_no", *CUSTOMER_COLUMNS, utc_date(F.col("landed_at")).alias("landed_date"))
     path = new_work_path(spark, "by-landed-date")
     write_table(recs, path, "parquet", compression="snappy", partition_keys=["landed_date"])
-    back = spark.read.parquet(path).where(F.col("landed_date") == F.lit(day).cast("date"))
+    back = read_back(recs.schema, spark, path).where(F.col("landed_date") == F.lit(day).cast("date"))
     return back.select("object_key", "record_no", *CUSTOMER_COLUMNS)
 
 
@@ -144,7 +144,7 @@ def raw_vs_curated_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def recurate_day(spark: SparkSession, objects: DataFrame, curated_root: str, day: str) -> None:
+def recurate_day(spark: SparkSession, objects: DataFrame, curated_root: str, day: str):
     """Rewrite only the ``day=D`` partition of a day-partitioned curated output."""
     prefix = f"uploads/day={day}/"
     day_objects = landed.raw_zone(objects).where(F.col("object_key").startswith(prefix))
@@ -157,13 +157,14 @@ def recurate_day(spark: SparkSession, objects: DataFrame, curated_root: str, day
         .partitionBy("day")
         .parquet(curated_root)
     )
+    return rows.schema
 
 
 def reprocess_late_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_LATE_DAY) -> DataFrame:
     """Re-curate one upload day after late files land; only that day's partition is replaced."""
     root = new_work_path(spark, "curated-by-day")
-    recurate_day(spark, landed.load(spark, tables_dir), root, day)
-    back = spark.read.parquet(root).where(F.col("day") == F.lit(day).cast("date"))
+    schema = recurate_day(spark, landed.load(spark, tables_dir), root, day)
+    back = read_back(schema, spark, root).where(F.col("day") == F.lit(day).cast("date"))
     return back.select("day", *CUSTOMER_COLUMNS)
 
 

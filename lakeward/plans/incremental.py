@@ -18,7 +18,7 @@ from lakeward.operators import quality
 from lakeward.plans.curation import distinct_records, publish_runs, quarantine_rows
 from lakeward.session import new_work_path, read_table
 from lakeward.sinks.swap import exists
-from lakeward.sinks.writers import write_table
+from lakeward.sinks.writers import read_back, write_table
 from lakeward.sources import landed
 from lakeward.zones import CURATE_RUN_HOUR, CUSTOMER_COLUMNS
 
@@ -97,8 +97,8 @@ def curate_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = new_work_path(spark, "curated-daily-quarantine")
     curate_incremental(spark, objects, dst, state, until="2026-02-01 01:00:00", quarantine_path=quarantine)
     curate_incremental(spark, objects, dst, state, quarantine_path=quarantine)
-    back = spark.read.parquet(dst)
-    return back.select("run_date", *CUSTOMER_COLUMNS)
+    schema = "run_date date, " + ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS)
+    return read_back(schema, spark, dst).select("run_date", *CUSTOMER_COLUMNS)
 
 
 def daily_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -147,5 +147,5 @@ def quality_publish(spark: SparkSession, tables_dir: str, context: str = DEFAULT
     )
     path = new_work_path(spark, "quality-results")
     publish_runs(results, path, context)
-    back = spark.read.parquet(path)
-    return back.select("context", F.col("run_id").cast("string").alias("run_id"), "rule_id", "observed", "outcome")
+    back = read_back("rule_id bigint, observed double, outcome string, context string, run_id string", spark, path)
+    return back.select("context", "run_id", "rule_id", "observed", "outcome")

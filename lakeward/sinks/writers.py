@@ -57,3 +57,17 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", quote: str = '"', mode:
         .option("lineSep", "\r\n")
         .csv(path)
     )
+
+
+def read_back(df_schema, spark, path: str, fmt: str = "parquet"):
+    """Read a written table with the schema it was written with.
+
+    Partition values are not re-inferred (a ``run_id`` of '2026-01-01' stays
+    text), and a partitioned write of zero rows, which leaves no data files,
+    reads back as an empty table instead of failing schema inference.
+    """
+    from lakeward.sinks.swap import exists
+
+    if not exists(spark, path):
+        return spark.createDataFrame([], df_schema)
+    return spark.read.schema(df_schema).format(fmt).load(path)

@@ -113,7 +113,8 @@ def streaming_header_validation(spark: SparkSession, tables_dir: str) -> DataFra
     validate_stream(
         table_stream(spark, tables_dir, "validate_requests"), landed.load(spark, tables_dir), out, new_work_path(spark, "header-verdicts-ckpt")
     )
-    return spark.read.parquet(out).select("event_id", "bucket", "object_key", "status", "message")
+    schema = "event_id bigint, bucket string, object_key string, status string, message string"
+    return _read_or_empty(spark, out, schema).select("event_id", "bucket", "object_key", "status", "message")
 
 
 # ---------------------------------------------------------------- customer upsert
@@ -178,4 +179,5 @@ def streaming_new_folder_alerts(spark: SparkSession, tables_dir: str) -> DataFra
     """The first version to land in each leaf folder, announced once."""
     out = new_work_path(spark, "folder-alerts")
     folder_alert_stream(table_stream(spark, tables_dir, "landed_objects"), out, new_work_path(spark, "folder-alerts-ckpt"))
-    return spark.read.parquet(out).select("bucket", "folder", "first_id", "first_landed")
+    schema = "bucket string, folder string, first_id bigint, first_landed timestamp"
+    return _read_or_empty(spark, out, schema).select("bucket", "folder", "first_id", "first_landed")
