@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.values import first_folder, strict_boolean, strict_date, utc_date
+from lakeward.operators.transforms import select_columns
 from lakeward.plans.curation import distinct_records
 from lakeward.plans.quality import curated_rows
 from lakeward.plans.scans import scan_customers
@@ -83,7 +84,7 @@ def id_over(value: F.Column, floor: int) -> F.Column:
 def convert_job_filtered(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Raw-zone records with customer id above 25, eight lower-case columns, written and read back."""
     recs = landed.tree_customer_records(landed.load(spark, tables_dir))
-    kept = recs.where(id_over(F.col("customerid"), 25)).select(*CUSTOMER_COLUMNS)
+    kept = select_columns(recs.where(id_over(F.col("customerid"), 25)), CUSTOMER_COLUMNS)
     return roundtrip(spark, kept, fmt)
 
 
