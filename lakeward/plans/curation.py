@@ -30,24 +30,19 @@ DEFAULT_CONTEXT = "curate-raw-to-business"
 def quarantine_rows(parsed: DataFrame, keep=("bucket", "object_key")) -> DataFrame:
     """Rejected objects (record_no null) and bad records, with the reason.
 
-    Columns: ``keep``, record_no, reason, field_count, expected.
+    Columns: ``keep``, record_no, reason, field_count, expected. One pass:
+    a rejected object's own row and bad records come from the same stream.
     """
     keep = list(keep)
-    objs = parsed.where(F.col("reject").isNotNull()).select(
+    rows = landed.records_outer(parsed, keep).where(F.col("reject").isNotNull() | F.col("bad"))
+    rejected = F.col("reject").isNotNull()
+    return rows.select(
         *keep,
-        F.lit(None).cast("int").alias("record_no"),
-        F.col("reject").alias("reason"),
-        F.lit(None).cast("int").alias("field_count"),
-        F.lit(None).cast("int").alias("expected"),
+        F.when(~rejected, F.col("record_no")).alias("record_no"),
+        F.when(rejected, F.col("reject")).otherwise(F.lit("field count")).alias("reason"),
+        F.when(~rejected, F.col("field_count")).alias("field_count"),
+        F.when(~rejected, F.col("expected")).alias("expected"),
     )
-    bad = landed.records(parsed, keep).where(F.col("bad")).select(
-        *keep,
-        "record_no",
-        F.lit("field count").alias("reason"),
-        "field_count",
-        "expected",
-    )
-    return objs.unionByName(bad)
 
 
 def distinct_records(records: DataFrame, keys=()) -> DataFrame:

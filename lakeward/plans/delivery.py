@@ -127,21 +127,40 @@ def customer_typed_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_vs_curated_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per dataset folder: rejected objects, bad records, records, duplicates and rows kept."""
+    """Per dataset folder: rejected objects, bad records, records, duplicates and rows kept.
+
+    One pass over the bodies: rows are first collapsed per (dataset, kind,
+    eight columns), then summed per dataset.
+    """
     parsed = landed.parse(landed.tree(landed.raw_zone(landed.load(spark, tables_dir))))
-    ds = first_folder(F.col("object_key")).alias("dataset")
-    rejected = parsed.groupBy(ds).agg(F.count_if(F.col("reject").isNotNull()).alias("rejected_objects"))
-    recs = landed.records(parsed, ["object_key"])
-    bad = recs.groupBy(ds).agg(F.count_if("bad").alias("bad_records"), F.count_if(~F.col("bad")).alias("records"))
-    good = recs.where(~F.col("bad")).select(ds, *landed.by_name())
-    distinct = distinct_records(good, ["dataset"]).groupBy("dataset").agg(F.count(F.lit(1)).alias("distinct"))
-    out = rejected.join(bad, "dataset", "left").join(distinct, "dataset", "left")
-    zero = F.lit(0).cast("long")
-    records = F.coalesce("records", zero)
-    dup = records - F.coalesce("distinct", zero)
+    rows = landed.records_outer(parsed, ["object_key"])
+    kind = (
+        F.when(F.col("reject").isNotNull(), F.lit("rejected"))
+        .when(F.col("record_no").isNull(), F.lit("empty"))
+        .when(F.col("bad"), F.lit("bad"))
+        .otherwise(F.lit("good"))
+    )
+    good = F.col("kind") == "good"
+    keyed = rows.select(
+        first_folder(F.col("object_key")).alias("dataset"),
+        kind.alias("kind"),
+        *[F.when(kind == "good", v).alias(n) for v, n in zip(landed.by_name(), CUSTOMER_COLUMNS)],
+    )
+    groups = keyed.groupBy("dataset", "kind", *CUSTOMER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    out = groups.groupBy("dataset").agg(
+        F.sum(F.when(F.col("kind") == "rejected", F.col("n")).otherwise(0)).alias("rejected_objects"),
+        F.sum(F.when(F.col("kind") == "bad", F.col("n")).otherwise(0)).alias("bad_records"),
+        F.sum(F.when(good, F.col("n")).otherwise(0)).alias("records"),
+        F.count_if(good).alias("distinct"),
+    )
+    dup = F.col("records") - F.col("distinct")
     return out.select(
-        "dataset", "rejected_objects", F.coalesce("bad_records", zero).alias("bad_records"),
-        records.alias("records"), dup.alias("duplicates"), (records - dup).alias("kept"),
+        "dataset",
+        F.col("rejected_objects").cast("long").alias("rejected_objects"),
+        F.col("bad_records").cast("long").alias("bad_records"),
+        F.col("records").cast("long").alias("records"),
+        dup.cast("long").alias("duplicates"),
+        F.col("distinct").cast("long").alias("kept"),
     )
 
 

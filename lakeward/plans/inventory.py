@@ -184,15 +184,18 @@ def dataset_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("versions").alias("versions"),
     )
     parsed = landed.parse(landed.tree(landed.csv_objects(objects)))
-    per_obj = parsed.select("bucket", first_folder(F.col("object_key")).alias("dataset"), "reject")
-    csv_counts = per_obj.groupBy("bucket", "dataset").agg(
-        F.count(F.lit(1)).alias("csv_objects"), F.count_if(F.col("reject").isNotNull()).alias("rejected")
+    # One pass over the bodies: per object first, then per dataset.
+    rows = landed.records_outer(parsed, ["bucket", "object_key"])
+    per_obj = rows.groupBy("bucket", "object_key").agg(
+        F.max(F.col("reject").isNotNull()).alias("is_rejected"),
+        F.count_if(F.col("record_no").isNotNull() & ~F.col("bad")).alias("good"),
     )
-    recs = landed.records(parsed, ["bucket", "object_key"]).where(~F.col("bad"))
-    rec_counts = recs.groupBy("bucket", first_folder(F.col("object_key")).alias("dataset")).agg(
-        F.count(F.lit(1)).alias("records")
+    counts = per_obj.groupBy("bucket", first_folder(F.col("object_key")).alias("dataset")).agg(
+        F.count(F.lit(1)).alias("csv_objects"),
+        F.count_if("is_rejected").alias("rejected"),
+        F.sum("good").alias("records"),
     )
-    out = base.join(csv_counts, ["bucket", "dataset"], "left").join(rec_counts, ["bucket", "dataset"], "left")
+    out = base.join(counts, ["bucket", "dataset"], "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "bucket", "dataset", "objects", "bytes", "versions",

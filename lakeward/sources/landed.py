@@ -148,15 +148,14 @@ def parse(objects: DataFrame) -> DataFrame:
     return parsed.withColumn("reject", reject)
 
 
-def records(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-    """One row per data record of every non-rejected parsed object.
-
-    Columns: ``keep`` (object columns carried along), ``record_no`` (1-based
-    among data records), ``fields`` (values), ``field_count``, ``expected``
-    (header width) and ``bad`` (field count differs from the header's).
-
-    Records are tokenized inside the exploded array, so ``fields`` is a
-    generated column: later filters and projections read it, never redo it.
+def records_outer(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Every data record of every parsed object, plus one row for an object without any.
+
+    Columns: ``keep``, ``reject``, ``names``, ``record_no`` (null on the
+    object's own row), ``fields``, ``field_count``, ``expected`` and ``bad``.
+    Object-level and record-level facts come out of one pass over the
+    bodies, so reports that need both never read and tokenize them twice.
+    Rejected objects contribute only their own row.
     """
     keep = list(keep)
     sc = F.col("is_partner")
@@ -164,18 +163,35 @@ def records(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     tokenized = F.transform(data, lambda r: csvtext.by_separator(sc, lambda s: csvtext.split_fields(r, s)))
     exploded = parsed.select(
         *keep,
+        "reject",
         "names",
         "n_header",
         F.posexplode_outer(F.when(F.col("reject").isNull(), tokenized)).alias("_pos", "fields"),
-    ).where(F.col("_pos").isNotNull())
+    )
     out = exploded.select(
         *keep,
+        "reject",
         "names",
         (F.col("_pos") + 1).cast("int").alias("record_no"),
         "fields",
         F.col("n_header").alias("expected"),
     ).withColumn("field_count", F.size("fields").cast("int"))
-    return out.withColumn("bad", F.col("field_count") != F.col("expected"))
+    return out.withColumn("bad", F.col("record_no").isNotNull() & (F.col("field_count") != F.col("expected")))
+
+
+def records(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """One row per data record of every non-rejected parsed object.
+
+    Columns: ``keep`` (object columns carried along), ``record_no`` (1-based
+    among data records), ``fields`` (values), ``field_count``, ``expected``
+    (header width) and ``bad`` (field count differs from the header's).
+
+    Records are tokenized inside the exploded array, so ``fields`` is a
+    generated column: later filters and projections read it, never redo it.
+    """
+    keep = list(keep)
+    out = records_outer(parsed, keep).where(F.col("record_no").isNotNull())
+    return out.select(*keep, "names", "record_no", "fields", "expected", "field_count", "bad")
 
 
 def by_name(columns: Iterable[str] = CUSTOMER_COLUMNS) -> list[Column]:
