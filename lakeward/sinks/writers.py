@@ -1,8 +1,9 @@
 """Writers for curated tables.
 
-Defaults are explicit: the mode is ``append`` (a rerun adds rows, as the
-jobs it models do), Parquet uses Snappy and ORC Snappy, since ORC's own
-default codec differs between versions.
+Defaults are explicit: the mode is ``append`` (rerunning a batch job adds
+its rows again; jobs that must replace use overwrite modes on purpose), and
+both Parquet and ORC use Snappy, since ORC's own default codec differs
+between versions.
 """
 
 from __future__ import annotations

@@ -117,7 +117,7 @@ def parse(objects: DataFrame) -> DataFrame:
     ``recs`` comes out of a generator (a one-element ``inline``), which
     predicates are never pushed beneath: filters on the parsed columns stay
     above it instead of being inlined into the scan, where they would
-    re-tokenize every body once per reference, before the tree filter and
+    re-tokenize every body once per use, before the tree filter and
     before the work is spread over tasks.
     """
     sc = F.col("is_partner")
