@@ -199,3 +199,32 @@ def test_header_validation_job(spark, sf001, lake):
         found = any(h.lower() == "customerid" for h in header)
         exp.append((eid, b, k, "SUCCESS" if found else "FAILED", validation.MSG_FOUND if found else validation.MSG_NOT_FOUND))
     same(validation.header_validation_job(spark, sf001), exp)
+
+
+def test_approximations_within_tolerance(spark, sf01):
+    import bisect
+
+    from lakeward.plans import sketches
+    from lakeward.sources import landed
+
+    recs = landed.tree_customer_records(landed.load(spark, sf01), keep=("object_key",)).collect()
+    counts = collections.Counter()
+    for r in recs:
+        if r.email and "@" in r.email:
+            d = r.email.rsplit("@", 1)[1].strip(" ").lower()
+            if d:
+                counts[d] += 1
+    n = sum(counts.values())
+    got = {r.domain: r.estimate for r in sketches.approx_heavy_email_domains(spark, sf01).collect()}
+    assert {d for d, c in counts.items() if c >= 0.01 * n} <= set(got)
+    assert not {d for d, c in counts.items() if c < 0.009 * n} & set(got)
+    assert all(abs(got[d] - counts[d]) <= 0.001 * n for d in got)
+
+    both = landed.tree_customer_records(landed.load(spark, sf01), buckets=landed.BOTH_BUCKETS, columns=("email", "notes")).collect()
+    for row in sketches.approx_value_length_quantiles(spark, sf01).where("column_name in ('email', 'notes')").collect():
+        lengths = sorted(len(r[row.column_name]) for r in both if r[row.column_name] is not None)
+        size = len(lengths)
+        assert row.values == size and row.max_len == lengths[-1]
+        for q, v in ((0.5, row.p50), (0.95, row.p95), (0.99, row.p99)):
+            lo, hi = bisect.bisect_left(lengths, v), bisect.bisect_right(lengths, v)
+            assert lo - 0.01 * size <= q * size <= hi + 0.01 * size
