@@ -18,7 +18,9 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    # Use the session's shared checkpoint folder when one is configured.
+    if not s.conf.get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
 
