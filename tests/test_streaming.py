@@ -80,3 +80,25 @@ def test_merge_twice_and_half_written_snapshot(spark, sf001):
     # A later snapshot whose commit part was never written is ignored.
     spark.range(3).write.parquet(f"{table}/v=999999999-deadbeef/data")
     assert Counter(tuple(r) for r in customers.read_customer_table(spark, table).collect()) == first
+
+
+def test_event_counts_over_batches_count_each_event_once(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lakeward.functions.values import utc_hour_start
+    from lakeward.plans.inventory import distinct_events
+
+    land = land_in_pieces(os.path.join(sf01, "validate_requests.parquet"), None, str(tmp_path), "validate_requests", 4)
+    out, ckpt = new_work_path(spark, "t-counts"), new_work_path(spark, "t-counts-ckpt")
+    land(2)
+    jobs.count_events(jobs.table_stream(spark, str(tmp_path), "validate_requests", 1), out, ckpt)
+    land(2)
+    jobs.count_events(jobs.table_stream(spark, str(tmp_path), "validate_requests", 1), out, ckpt)
+    got = Counter(tuple(r) for r in jobs.event_counts(spark, out).collect())
+    ev = distinct_events(spark, sf01)
+    exp = ev.groupBy(utc_hour_start(F.col("event_time")).alias("window_start"), "bucket").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_name") == jobs.PUT).alias("puts"),
+        F.count_if(F.col("event_name") == jobs.MULTIPART).alias("multipart"),
+    )
+    assert got == Counter(tuple(r) for r in exp.collect())
