@@ -77,3 +77,27 @@ def test_components_match_union_find(spark):
         comp.setdefault(find(n), []).append(n)
     for ns in comp.values():
         assert {got[n] for n in ns} == {min(ns)}
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up memberships forming one path of 300 nodes: node i shares group i with node i + 1.
+    members = [(i, f"g{i}") for i in range(300)] + [(i + 1, f"g{i}") for i in range(299)]
+    df = spark.createDataFrame(members, "node long, group string")
+    labels = {r.label for r in components(df.select("node").distinct(), star_edges(df)).collect()}
+    assert labels == {0}
+
+
+def test_retry_chains_follow_links_to_the_root(spark, tmp_path):
+    import datetime as dt
+
+    from lakeward.plans import jobs
+
+    t0 = dt.datetime(2026, 1, 1)
+    # Made-up requests: a chain of 40 restarts, a request whose link names no request, and a loner.
+    rows = [(1, "csv-to-columnar", "s3://b/in/", "s3://b/out/", "parquet", t0, None)]
+    rows += [(i, "csv-to-columnar", "s3://b/in/", "s3://b/out/", "parquet", t0 + dt.timedelta(minutes=i), i - 1) for i in range(2, 41)]
+    rows += [(100, "raw-to-business", None, None, None, t0, 999), (101, "raw-to-business", None, None, None, t0, None)]
+    schema = "request_id long, job_name string, input_path string, output_path string, output_format string, requested_at timestamp, retry_of long"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "job_requests.parquet"))
+    got = {r.root_id: (r.attempts, r.last_request_id) for r in jobs.job_retry_chains(spark, str(tmp_path)).collect()}
+    assert got == {1: (40, 40), 100: (1, 100), 101: (1, 101)}
