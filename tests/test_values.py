@@ -55,3 +55,29 @@ def test_time_helpers_ignore_session_zone(spark):
     assert row.m == 1769905800000000
     assert row.d == dt.date(2026, 2, 1)
     assert row.on_time == dt.date(2026, 2, 1) and row.after == dt.date(2026, 2, 2)
+
+
+def test_typed_cast_rejects_with_failing_columns(spark):
+    from lakeward.plans.delivery import typed_customers
+    from lakeward.zones import CUSTOMER_COLUMNS
+
+    # Made-up curated rows: clean, padded, and each kind of failing value.
+    rows = [
+        ("0042", "Ann", "Lee", " A@X.COM ", "1", " UK ", "2024-02-29", "TRUE"),
+        (None, "Bo", "Ng", None, None, None, None, None),
+        ("4x", "Cy", "Oh", "c@x", "2", "USA", "2023-02-29", "maybe"),
+        ("7", "Di", "Po", "d@x", "3", "USA", "01/04/2024", "False"),
+    ]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS))
+    good, rejects = typed_customers(df)
+    assert sorted((tuple(r) for r in good.collect()), key=str) == sorted(
+        [
+            (42, "Ann", "Lee", "a@x.com", "1", "UK", dt.date(2024, 2, 29), True),
+            (None, "Bo", "Ng", None, None, None, None, None),
+        ],
+        key=str,
+    )
+    assert {r.customerid: r.failed_columns for r in rejects.collect()} == {
+        "4x": "customerid,datejoined,isactive",
+        "7": "datejoined",
+    }
