@@ -1,22 +1,21 @@
-"""Connected components of a large graph by iterated min-label propagation.
+"""Connected components of a large graph by repeated contraction.
 
 Links come as (node, group) memberships, e.g. customers sharing an email.
 Each group is turned into a star around its smallest member, so a group of
-size n gives n - 1 edges, never n^2 pairs. Labels then shrink to the
-smallest reachable node by alternating neighbour propagation with pointer
-jumping (label of my label), which converges in a few rounds for
-real-world clusters. Lineage is cut with reliable checkpoints.
+size n gives n - 1 edges, never n^2 pairs. In every round each node joins the
+neighbour that comes first in that round's random order, and edges are
+rewritten between the joined nodes. Loops and repeats drop out, so the graph
+shrinks by a constant factor a round, long chains included, until no edge is
+left. Lineage is cut with reliable checkpoints.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.session import shared_dir
 
-MAX_ROUNDS = 200
-
 
 def star_edges(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """Edges (src, dst) linking every member of a group to the group's smallest member."""
@@ -29,35 +28,39 @@ def star_edges(memberships: DataFrame, node: str = "node", group: str = "group")
     ).distinct()
 
 
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Smallest node of its component for every node that has an edge to another: (node, label)."""
+    shared_dir(edges.sparkSession)
+    edges = edges.select("src", "dst").where("src != dst").distinct().checkpoint()
+    joined: list[DataFrame] = []
+    while not edges.isEmpty():
+        seed = F.lit(len(joined))
+
+        def rank(node: str, seed: Column = seed) -> Column:
+            return F.struct(F.xxhash64(seed, node).alias("h"), F.col(node).alias("node"))
+
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = both.groupBy("src").agg(F.min(rank("dst")).alias("first"))
+        to = first.select(F.col("src").alias("node"), F.least("first", rank("src"))["node"].alias("to")).checkpoint()
+        ends = edges.join(to.select(F.col("node").alias("src"), F.col("to").alias("s")), "src").join(
+            to.select(F.col("node").alias("dst"), F.col("to").alias("d")), "dst"
+        )
+        # One direction per pair lets repeats drop out.
+        edges = ends.where("s != d").select(F.least("s", "d").alias("src"), F.greatest("s", "d").alias("dst")).distinct().checkpoint()
+        joined.append(to)
+    if not joined:
+        return edges.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    # From the last round back: a node's root is the root of what it joined.
+    root = joined[-1]
+    for to in reversed(joined[:-1]):
+        later = root.select(F.col("node").alias("to"), F.col("to").alias("root"))
+        root = to.join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to"))
+    root = root.checkpoint()
+    smallest = root.groupBy("to").agg(F.min("node").alias("label"))
+    return root.join(smallest, "to").select("node", "label")
+
+
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component: (node, label)."""
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
-    # Both directions plus a self-loop per node: one grouped min then yields
-    # the smallest label among a node and its neighbours.
-    und = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .unionByName(labels.select(F.col("node").alias("src"), F.col("node").alias("dst")))
-    ).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        # Neighbour propagation.
-        prop = und.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("label").alias("label")
-        )
-        # Pointer jumping: adopt the label of my label.
-        jump = (
-            prop.join(prop.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left")
-            .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-            .join(labels.withColumnRenamed("label", "old"), "node")
-            .withColumn("changed", F.col("label") != F.col("old"))
-        )
-        # Each round reads the previous labels several times; a reliable
-        # checkpoint keeps the plan from growing per round and survives lost
-        # executors.
-        jump = jump.checkpoint()
-        labels = jump.select("node", "label")
-        if jump.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels
+    linked = linked_components(edges)
+    return nodes.select("node").distinct().join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))

@@ -6,10 +6,11 @@ contiguous slices of the (key, order) sequence, so a hot key is spread over
 many tasks; each slice is processed on its own and the value that crosses a
 slice boundary is carried in from a small per-slice summary.
 
-Slice boundaries come from a bounded random sample (at most
-``SAMPLE_PER_SLICE`` rows per slice, taken in one pass with a top-k), and a
-row's slice is a pure function of its (key, order) values: every branch of
-the plan, and every retry after a lost executor, assigns it the same slice.
+The number of slices follows the number of rows. Slice boundaries come from a
+random sample of about ``SAMPLE_PER_SLICE`` rows per slice, whatever the number
+of input partitions, and a row's slice is a pure function of its (key, order)
+values: every branch of the plan, and every retry after a lost executor,
+assigns it the same slice.
 """
 
 from __future__ import annotations
@@ -21,30 +22,21 @@ from pyspark.sql import functions as F
 
 SAMPLE_PER_SLICE = 32
 SAMPLE_SEED = 20260101
-MAX_SLICES = 1024
-
-
-def _parts(df: DataFrame, n: int | None) -> int:
-    if n:
-        return min(n, MAX_SLICES)
-    return min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+ROWS_PER_SLICE = 1_000_000
 
 
 def with_slices(df: DataFrame, cols: Sequence[str], num_slices: int | None = None) -> DataFrame:
     """Add ``_slice``: the index of the contiguous range of ``cols`` order holding each row."""
-    n = _parts(df, num_slices)
+    rows = df.count()
+    n = num_slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_SLICE))
     names = [f"s{i}" for i in range(len(cols))]
     row = F.struct(*[F.col(c).alias(a) for c, a in zip(cols, names)])
     if n <= 1:
         return df.withColumn("_slice", F.lit(0))
-    # A bounded uniform sample: top-k by a seeded random number, then sorted.
-    sample = (
-        df.select(row.alias("_s"))
-        .orderBy(F.rand(SAMPLE_SEED))
-        .limit(SAMPLE_PER_SLICE * n)
-        .orderBy("_s")
-        .collect()
-    )
+    keys = df.select(row.alias("_s"))
+    if rows > SAMPLE_PER_SLICE * n:
+        keys = keys.sample(SAMPLE_PER_SLICE * n / rows, SAMPLE_SEED)
+    sample = keys.orderBy("_s").collect()
     bounds = []
     for i in range(1, n):
         if not sample:
