@@ -28,7 +28,7 @@ from lakeward.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words remembered by one Python worker.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -38,37 +38,9 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-class SegmentTree:
-    """Minimum over a list of ranks, with point updates; ties go to the left."""
-
-    def __init__(self, ranks: list[int]):
-        self.half = 1 << max(0, (len(ranks) - 1).bit_length())
-        self.low = [NEVER] * self.half + ranks + [NEVER] * (self.half - len(ranks))
-        for i in range(self.half - 1, 0, -1):
-            a, b = self.low[2 * i], self.low[2 * i + 1]
-            self.low[i] = a if a <= b else b
-
-    def put(self, i: int, rank: int) -> None:
-        low = self.low
-        i += self.half
-        low[i] = rank
-        while i > 1:
-            a, b = low[i], low[i ^ 1]
-            i >>= 1
-            best = a if a <= b else b
-            if low[i] == best:
-                break
-            low[i] = best
-
-    def leftmost(self) -> int:
-        """Position of the lowest rank."""
-        low, i = self.low, 1
-        while i < self.half:
-            i = 2 * i if low[2 * i] == low[i] else 2 * i + 1
-        return i - self.half
-
-
-NEVER = 1 << 60
+#: Place in a word below this many bits, rank of a pair above them.
+PLACE_BITS = 40
+NEVER = 1 << 80
 
 
 class WordTokenizer:
@@ -78,41 +50,61 @@ class WordTokenizer:
         spec = json.loads(definition)
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
-        self.end: str = model["end_of_word_suffix"] or ""
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {(a, b): k for k, (a, b) in enumerate(pairs)}
+        end: str = model["end_of_word_suffix"] or ""
+        letters = byte_letters()
+        # A byte that the vocabulary lacks is never merged and gives no token.
+        self.inner = [self.ids.get(c, -1) for c in letters]
+        self.last = [self.ids.get(c + end, -1) for c in letters]
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.ranks = {self.ids[a] << 32 | self.ids[b]: k << PLACE_BITS for k, (a, b) in enumerate(pairs)}
+        self.merged = [self.ids[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self.letters = byte_letters()
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
-    def merge(self, word: str) -> list[str]:
-        """Tokens of one word."""
-        parts = [self.letters[b] for b in word.encode("utf-8")]
-        parts[-1] += self.end
-        n, ranks = len(parts), self.ranks
-        if n == 1:
-            return parts
-        tree = SegmentTree([ranks.get(p, NEVER) for p in zip(parts, parts[1:])])
-        # Neighbours of each part that is still there.
+    def merge(self, word: str) -> list[int]:
+        """Token ids of one word.
+
+        ``low`` is the segment tree: leaf ``half + i`` holds rank and place of
+        the pair that starts at part i, each inner node the smaller of its two
+        children, so the root is the leftmost pair of the lowest rank.
+        """
+        data = word.encode("utf-8")
+        parts = [self.inner[b] for b in data]
+        parts[-1] = self.last[data[-1]]
+        n, rank = len(parts), self.ranks.get
+        half = 1 << (n - 1).bit_length()
+        low = [NEVER] * half + [rank(a << 32 | b, NEVER) + i for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+        low += [NEVER] * (2 * half - len(low))
+        for i in range(half - 1, 0, -1):
+            a, b = low[2 * i], low[2 * i + 1]
+            low[i] = a if a < b else b
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        while tree.low[1] < NEVER:
-            i = tree.leftmost()
+        while (best := low[1]) < NEVER:
+            i = best & (1 << PLACE_BITS) - 1
             j = after[i]
-            parts[i] += parts[j]
-            parts[j] = ""
+            parts[i] = own = self.merged[best >> PLACE_BITS]
+            parts[j] = -1
             after[i] = k = after[j]
-            if j < n - 1:
-                tree.put(j, NEVER)
+            changed = [(j, NEVER), (i, NEVER)]
             if k < n:
                 before[k] = i
-                tree.put(i, ranks.get((parts[i], parts[k]), NEVER))
-            else:
-                tree.put(i, NEVER)
+                changed[1] = (i, rank(own << 32 | parts[k], NEVER) + i)
             if (h := before[i]) >= 0:
-                tree.put(h, ranks.get((parts[h], parts[i]), NEVER))
-        return [p for p in parts if p]
+                changed.append((h, rank(parts[h] << 32 | own, NEVER) + h))
+            for at, value in changed:
+                at += half
+                low[at] = value
+                while at > 1:
+                    other = low[at ^ 1]
+                    if other < value:
+                        value = other
+                    at >>= 1
+                    if low[at] == value:
+                        break
+                    low[at] = value
+        return [p for p in parts if p >= 0]
 
     def words(self, text: str) -> Iterator[str]:
         """Normalised words in order; special strings of the vocabulary come whole."""
@@ -126,7 +118,7 @@ class WordTokenizer:
     def encode_word(self, word: str) -> list[int]:
         if word in self.special:
             return [self.special[word]]
-        return [self.ids[t] for t in self.merge(word) if t in self.ids]
+        return self.merge(word)
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a text; none for a null or empty text."""
