@@ -28,7 +28,7 @@ from lakeward.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words remembered by one Python worker.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 
 def byte_letters() -> list[str]:
@@ -60,6 +60,7 @@ class WordTokenizer:
         self.merged = [self.ids[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        self.names = {i: (str(i), t) for i, t in self.tokens.items()}
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
@@ -74,7 +75,9 @@ class WordTokenizer:
         parts = [self.inner[b] for b in data]
         parts[-1] = self.last[data[-1]]
         n, rank = len(parts), self.ranks.get
-        half = 1 << (n - 1).bit_length()
+        if n == 1:
+            return [p for p in parts if p >= 0]
+        half = 1 << (n - 2).bit_length()
         low = [NEVER] * half + [rank(a << 32 | b, NEVER) + i for i, (a, b) in enumerate(zip(parts, parts[1:]))]
         low += [NEVER] * (2 * half - len(low))
         for i in range(half - 1, 0, -1):
@@ -87,10 +90,11 @@ class WordTokenizer:
             parts[i] = own = self.merged[best >> PLACE_BITS]
             parts[j] = -1
             after[i] = k = after[j]
-            changed = [(j, NEVER), (i, NEVER)]
             if k < n:
                 before[k] = i
-                changed[1] = (i, rank(own << 32 | parts[k], NEVER) + i)
+                changed = [(j, NEVER), (i, rank(own << 32 | parts[k], NEVER) + i)]
+            else:
+                changed = [(i, NEVER)]
             if (h := before[i]) >= 0:
                 changed.append((h, rank(parts[h] << 32 | own, NEVER) + h))
             for at, value in changed:
@@ -106,14 +110,16 @@ class WordTokenizer:
                     low[at] = value
         return [p for p in parts if p >= 0]
 
-    def words(self, text: str) -> Iterator[str]:
+    def words(self, text: str) -> list[str]:
         """Normalised words in order; special strings of the vocabulary come whole."""
-        for k, piece in enumerate(self.cut.split(text)):
-            if k % 2:
-                yield piece
-            else:
-                # Lower-casing goes letter by letter, without a special final sigma.
-                yield from self.word.findall(unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower())
+        if any(s in text for s in self.special):
+            pieces = self.cut.split(text)
+            return [w for k, piece in enumerate(pieces) for w in ([piece] if k % 2 else self.plain_words(piece))]
+        return self.plain_words(text)
+
+    def plain_words(self, text: str) -> list[str]:
+        # Lower-casing goes letter by letter, without a special final sigma.
+        return self.word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def encode_word(self, word: str) -> list[int]:
         if word in self.special:
@@ -145,7 +151,8 @@ class _Remembered(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         ids = self.tokenizer.encode_word(word)
-        self[word] = out = (" ".join(map(str, ids)), self.tokenizer.decode(ids), len(ids))
+        numbers, tokens = zip(*[self.tokenizer.names[i] for i in ids]) if ids else ((), ())
+        self[word] = out = (" ".join(numbers), " ".join(tokens), len(ids))
         return out
 
 
@@ -164,11 +171,12 @@ def with_tokens(documents: DataFrame, vocabulary: str, ids: bool = True) -> Data
         for b in batches:
             counts, coded, decoded, lists = [], [], [], []
             for text in b.column("text"):
-                got = [x for x in [known[w] for w in tokenizer.words(text.as_py() or "")] if x[2]]
-                numbers = " ".join([x[0] for x in got])
-                counts.append(sum([x[2] for x in got]))
+                got = [x for w in tokenizer.words(text.as_py() or "") if (x := known[w])[2]]
+                words_ids, words_text, sizes = zip(*got) if got else ((), (), ())
+                numbers = " ".join(words_ids)
+                counts.append(sum(sizes))
                 coded.append(sha(numbers.encode()).hexdigest())
-                decoded.append(sha(" ".join([x[1] for x in got]).encode("utf-8")).hexdigest())
+                decoded.append(sha(" ".join(words_text).encode("utf-8")).hexdigest())
                 if ids:
                     lists.append([int(x) for x in numbers.split()])
             columns = [b.column("doc_id"), pa.array(counts, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())]

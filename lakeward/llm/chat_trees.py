@@ -56,18 +56,18 @@ def best_paths(messages: DataFrame, top: int = 1) -> DataFrame:
     shared_dir(messages.sparkSession)
     m = messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("total"))
     known = m.select("conv_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("up"))
-    # Row of level k: the message's 2^k-th ancestor and what lies before it.
+    # Row of level k: the message's 2^k-th ancestor, if there is one, and what lies before it.
     level = m.join(known, ["conv_id", "parent_id"], "left").select("conv_id", "message_id", "up", "total", F.lit(1).alias("n")).checkpoint()
-    first, levels, open_rows, size = level, [level], None, None
+    first, levels, size = level, [level], level.count()
     while open_rows := level.where(F.col("up").isNotNull()).count():
-        size = level.count() if size is None else size
         if 2 ** (len(levels) - 1) > size:
             raise ValueError(f"replies form a cycle: {open_rows} messages never reach a root")
+        # Messages that have reached their root wait; only the others are joined.
         above = level.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("up2"), F.col("total").alias("t2"), F.col("n").alias("n2"))
-        level = level.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "message_id", F.col("up2").alias("up"), (F.col("total") + F.coalesce("t2", F.lit(0.0))).alias("total"),
-            (F.col("n") + F.coalesce("n2", F.lit(0))).alias("n"),
-        ).checkpoint()
+        moved = level.where(F.col("up").isNotNull()).join(above, ["conv_id", "up"]).select(
+            "conv_id", "message_id", F.col("up2").alias("up"), (F.col("total") + F.col("t2")).alias("total"), (F.col("n") + F.col("n2")).alias("n")
+        )
+        level = level.where(F.col("up").isNull()).unionByName(moved).checkpoint()
         levels.append(level)
     answered = first.select("conv_id", F.col("up").alias("message_id")).where(F.col("message_id").isNotNull())
     leaves = level.join(answered, ["conv_id", "message_id"], "left_anti")
