@@ -18,7 +18,7 @@ from lakeward.operators import quality
 from lakeward.plans.curation import distinct_records, publish_runs, quarantine_rows
 from lakeward.session import new_work_path, read_table
 from lakeward.sinks.swap import exists
-from lakeward.sinks.writers import read_back, write_table
+from lakeward.sinks.writers import read_back
 from lakeward.sources import landed
 from lakeward.zones import CURATE_RUN_HOUR, CUSTOMER_COLUMNS
 
@@ -61,16 +61,20 @@ def curate_incremental(
     until: str | None = None,
     quarantine_path: str | None = None,
 ) -> int:
-    """Process every pending run whose run time is at or before ``until``; return runs written.
+    """Process every pending run whose run time is at or before ``until`` (default now); return runs written.
 
-    ``objects`` is the landed-object store. Versions already recorded in the
-    ``state`` table are skipped.
+    ``objects`` is the landed-object store. A run is pending while one of its
+    versions is missing from the ``state`` table. It is then written from all
+    of its versions, so versions that show up late, or a stop before the state
+    was recorded, neither lose nor repeat rows.
     """
-    versions = run_versions(objects)
-    if until is not None:
-        versions = versions.where(utc_at(F.col("run_date"), CURATE_RUN_HOUR) <= utc_timestamp(until))
+    end = utc_timestamp(until) if until is not None else F.current_timestamp()
+    versions = run_versions(objects).where(utc_at(F.col("run_date"), CURATE_RUN_HOUR) <= end)
     if exists(spark, state):
-        versions = versions.join(spark.read.parquet(state), "object_id", "left_anti")
+        done = spark.read.schema("object_id long, run_date date").parquet(state)
+        pending = versions.join(done, "object_id", "left_anti").select("run_date").distinct()
+        # One row per day.
+        versions = versions.join(F.broadcast(pending), "run_date", "left_semi")
     parsed = landed.parse(versions).drop("body").checkpoint()
     rows = run_rows(parsed)
     runs = parsed.select("run_date").distinct().count()
@@ -83,7 +87,13 @@ def curate_incremental(
             .parquet(dst)
         )
         if quarantine_path:
-            write_table(quarantine_rows(parsed, ["run_date", "object_id", "object_key"]), quarantine_path)
+            (
+                quarantine_rows(parsed, ["run_date", "object_id", "object_key"])
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("run_date")
+                .parquet(quarantine_path)
+            )
         # Progress is recorded only once the data is safely written.
         parsed.select("object_id", "run_date").write.mode("append").parquet(state)
     return runs

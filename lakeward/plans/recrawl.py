@@ -68,7 +68,7 @@ def with_fit(versions: DataFrame, columns: DataFrame) -> DataFrame:
 
 def crawl_history(objects: DataFrame, targets: DataFrame) -> DataFrame:
     """Every crawl's examined folders and actions, derived in one batch."""
-    versions = scoped_versions(objects, targets).where(F.size("levels") > 0)
+    versions = scoped_versions(objects, targets)
     fit = with_fit(versions, table_columns(versions))
     # Per key and crawl date, the state left by the last version of that date.
     per_day = fit.groupBy("database_name", "table_name", "folder", "bucket", "object_key", "crawl_date").agg(
@@ -122,7 +122,7 @@ def crawl_once(spark: SparkSession, objects: DataFrame, targets: DataFrame, stat
         new_cols = new_cols.join(known_tables.select("database_name", "table_name").distinct(), ["database_name", "table_name"], "left_anti")
     new_cols.checkpoint().write.mode("append").parquet(tables_path)
     columns = spark.read.parquet(tables_path)
-    fit = with_fit(seen.where(F.size("levels") > 0), columns)
+    fit = with_fit(seen, columns)
     per_folder = fit.groupBy("database_name", "table_name", "folder").agg(F.max(F.col("misfit").cast("int")).alias("bad"))
     if exists(spark, folders_path):
         per_folder = per_folder.join(spark.read.parquet(folders_path), ["database_name", "folder"], "left_anti")

@@ -18,14 +18,16 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder that every executor can reach, for written tables and checkpoints.
 
     On a cluster this is the checkpoint folder the cluster names in
-    ``spark.checkpoint.dir``. Only when none is set (a local session, a
-    test) does this make a fresh local folder and register it.
+    ``spark.checkpoint.dir``. When none is set, a local session gets a fresh
+    local folder; on a cluster this raises, as executors would not see one.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not sc.master.startswith("local["):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             base = tempfile.mkdtemp(prefix="lakeward-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base

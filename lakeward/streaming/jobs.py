@@ -22,7 +22,8 @@ from lakeward.session import new_work_path
 from lakeward.sinks.swap import exists
 from lakeward.sources import landed
 
-LATENESS = "1 day"
+#: A window keeps counting until a day past its end, one hour after its first event.
+LATENESS = "25 hours"
 PUT = "ObjectCreated:Put"
 MULTIPART = "ObjectCreated:CompleteMultipartUpload"
 
@@ -48,16 +49,19 @@ def run(df: DataFrame, checkpoint: str, handler) -> None:
     ).start().awaitTermination()
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Output of the batches before ``batch_id``, or None before the first one."""
+def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame | None:
+    """Output of the batches before ``batch_id``, or None before the first one.
+
+    With its schema given, a folder whose first batch stopped while writing reads as empty.
+    """
     if not exists(spark, path):
         return None
-    out = spark.read.parquet(path)
+    out = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
     return out.where(F.col("batch_id") < batch_id)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- event counts
@@ -98,7 +102,7 @@ def validate_stream(events: DataFrame, objects: DataFrame, out: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.dropDuplicates(["event_id"])
-        earlier = _earlier(spark, out, batch_id)
+        earlier = _earlier(spark, out, batch_id, "event_id bigint")
         if earlier is not None:
             fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
         verdicts = validate_events(fresh, objects).select("event_id", "bucket", "object_key", "status", "message")
@@ -167,7 +171,7 @@ def folder_alert_stream(versions: DataFrame, out: str, checkpoint: str) -> None:
         firsts = batch.groupBy("bucket", parent_folder(F.col("object_key")).alias("folder")).agg(
             F.min(F.struct("landed_at", "object_id")).alias("_f")
         ).select("bucket", "folder", F.col("_f.object_id").alias("first_id"), F.col("_f.landed_at").alias("first_landed"))
-        earlier = _earlier(batch.sparkSession, out, batch_id)
+        earlier = _earlier(batch.sparkSession, out, batch_id, "bucket string, folder string")
         if earlier is not None:
             firsts = firsts.join(earlier.select("bucket", "folder"), ["bucket", "folder"], "left_anti")
         firsts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
