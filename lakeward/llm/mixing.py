@@ -4,10 +4,11 @@ A document can belong to several domains, and some have no label. A naive
 Bayes model over frequent words, learned from the labelled documents, gives
 each document a probability per domain. Then every document gets a rate, how
 often it should be read, such that the expected tokens per domain meet their
-targets. Rates come from projected gradient steps on the squared misses: a
-step needs only one sum per domain over all documents, and a document's rate
-follows from its own probabilities and the misses so far, so nothing is kept
-or shuffled between steps. All of it is SQL functions.
+targets. A document's rate is the mean of its domains' factors, weighted by
+membership. Projected gradient steps on the squared misses fit the factors and
+keep them from turning negative. All that a step needs of the corpus is how
+many tokens each two domains share, which one distributed sum gives, so the
+number of steps costs no further pass. All of it is SQL functions.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 FLATTEN = 0.7
 #: Every document is read at least this often.
 LEAST_RATE = 1.0
-TOLERANCE = 1e-4
+#: Gradient steps end when no factor moves by more than this, or after so many steps.
+TOLERANCE = 1e-9
+STEPS = 10_000
 
 
 @dataclass
@@ -88,30 +91,33 @@ def fit_rates(members: DataFrame, domains: int, targets: list[float] | None = No
     """Rate of a row of ``members``, so that expected tokens per domain are in proportion to ``targets``.
 
     Without targets, domains get their own token shares to the power
-    ``FLATTEN``. The total is the smallest for which no domain must shrink
-    below ``least``. Steps end when every domain is within ``TOLERANCE`` of its
-    target, or no step brings them closer.
+    ``FLATTEN``. The total is the smallest for which no document falls below
+    ``least``; this bound wins where it contradicts a target, such as zero.
     """
     names = [f"p{k}" for k in range(domains)]
-
-    def totals(rate: Column) -> list[float]:
-        return [x or 0.0 for x in members.agg(*[F.sum(F.col("n_tokens") * F.col(p) * rate) for p in names]).first()]
-
-    now = totals(F.lit(1.0))
-    if not sum(now):
+    each = range(domains)
+    # shared[j][k]: tokens that domain j gains when domain k is read once more. One pass over the documents.
+    sums = members.agg(*[F.sum(F.col("n_tokens") * F.col(names[j]) * F.col(names[k])) for j in each for k in each]).first()
+    shared = [[sums[j * domains + k] or 0.0 for k in each] for j in each]
+    now = [sum(row) for row in shared]
+    total = sum(now)
+    if not total:
         return F.lit(least)
-    weights = targets or [(x / sum(now)) ** FLATTEN for x in now]
-    scale = max(least * x / w for x, w in zip(now, weights) if w > 0)
-    goal = [w * scale for w in weights]
-    rate, missed = F.lit(1.0), float("inf")
-    while True:
-        reached = totals(rate)
-        miss = [(r - g) / max(x, 1.0) for r, g, x in zip(reached, goal, now)]
-        worst = max(abs(r - g) / max(g, 1.0) for r, g in zip(reached, goal))
-        if worst <= TOLERANCE or worst > 0.99 * missed:
-            return rate
-        missed = worst
-        rate = F.greatest(F.lit(least), rate - _add([F.col(p) * m for p, m in zip(names, miss)]))
+    weights = targets or [(x / total) ** FLATTEN for x in now]
+    goal = [w * total / sum(weights) for w in weights]
+    # Domains of less than a token cannot meet a target and stay as they are.
+    real = [k for k in each if now[k] >= 1]
+    factor = [1.0] * domains
+    for _ in range(STEPS):
+        miss = [(sum(x * f for x, f in zip(shared[j], factor)) - goal[j]) / max(now[j], 1.0) for j in each]
+        slope = {k: sum(shared[j][k] * miss[j] for j in real) / now[k] for k in real}
+        moved = [max(0.0, factor[k] - slope[k]) if k in slope else factor[k] for k in each]
+        change = max((abs(x - y) for x, y in zip(moved, factor)), default=0.0)
+        factor = moved
+        if change <= TOLERANCE:
+            break
+    scale = least / min((factor[k] for k in real if weights[k] > 0 and factor[k] > 0), default=1.0)
+    return F.greatest(F.lit(least), _add([F.col(p) * (f * scale) for p, f in zip(names, factor)]))
 
 
 def mix(documents: DataFrame, domain: str, targets: list[float] | None = None) -> DataFrame:
