@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.values import first_folder, utc_date, utc_timestamp
-from lakeward.operators.joins import checked_broadcast
 from lakeward.operators.ordered import lag_within
 from lakeward.session import read_table
 from lakeward.sources import landed
@@ -78,28 +77,12 @@ def overwritten_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
         F.max(F.struct("landed_at", "object_id", "size_bytes")).alias("_latest"),
+        F.max(F.struct("size_bytes", (-F.unix_micros("landed_at")).alias("before"), -F.col("object_id"), "object_id")).alias("_largest"),
     ).where(F.col("versions") >= 2)
-    latest = per_key.select(
-        "bucket", "object_key", F.col("_latest.object_id").alias("_lid"), F.col("_latest.size_bytes").alias("_lsize")
-    )
-    side, _ = checked_broadcast(latest)
-    # Earlier versions at least as large as the latest one disprove growth.
-    blockers = (
-        meta.join(side, ["bucket", "object_key"])
-        .where((F.col("object_id") != F.col("_lid")) & (F.col("size_bytes") >= F.col("_lsize")))
-        .select("bucket", "object_key")
-        .distinct()
-        .withColumn("_blocked", F.lit(True))
-    )
-    out = per_key.join(blockers, ["bucket", "object_key"], "left")
-    return out.select(
-        "bucket",
-        "object_key",
-        "versions",
-        "distinct_etags",
-        "first_landed",
-        "last_landed",
-        F.col("_blocked").isNull().alias("grew"),
+    # The latest version outgrew all others exactly when it is the first of its size and none is larger.
+    grew = F.col("_latest.size_bytes").isNull() | (F.col("_latest.object_id") == F.col("_largest.object_id"))
+    return per_key.select(
+        "bucket", "object_key", "versions", "distinct_etags", "first_landed", "last_landed", grew.alias("grew")
     )
 
 
