@@ -13,7 +13,7 @@ from lakeward.plans.curation import distinct_records
 from lakeward.plans.quality import curated_rows
 from lakeward.plans.scans import scan_customers
 from lakeward.session import new_work_path
-from lakeward.sinks.swap import replace_folder
+from lakeward.sinks import snapshots
 from lakeward.sinks.writers import read_back, write_csv, write_table
 from lakeward.sources import landed
 from lakeward.zones import CUSTOMER_COLUMNS
@@ -188,31 +188,24 @@ def reprocess_late_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_
     return back.select("day", *CUSTOMER_COLUMNS)
 
 
-def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> tuple[int, str | None]:
-    """Rewrite a Parquet folder into files near ``target_bytes``.
+def compact(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Rewrite the newest snapshot under ``root`` into files near ``target_bytes``; return their number.
 
-    The folder is replaced in one swap, so readers see the old files or the
-    new ones. Returns the new file count and the folder the old files were
-    retired to (kept, not deleted).
+    The result is a new snapshot, committed last: readers see all old files or
+    all new ones, at every moment. Old snapshots are kept for the data's owner
+    to expire.
     """
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{snapshots.latest(spark, root)[1]}/rows")
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    total = fs.getContentSummary(fs_path).getLength()
-    files = max(1, math.ceil(total / target_bytes))
-    df = spark.read.parquet(path)
-    # Materialize through the shared checkpoint folder so the swap never reads the target.
-    df = df.checkpoint()
-    retired = replace_folder(
-        spark, df.repartition(files), path, lambda d, p: write_table(d, p, "parquet", mode="errorifexists")
-    )
-    return files, retired
+    files = max(1, math.ceil(fs.getContentSummary(fs_path).getLength() / target_bytes))
+    snapshots.publish(snapshots.read_published(spark, root).repartition(files), root)
+    return files
 
 
 def compact_curated_files(spark: SparkSession, tables_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Curated output spread over many small files, rewritten into few large ones."""
-    path = new_work_path(spark, "curated-small-files")
-    rows = curated_rows(spark, tables_dir)
-    # Earlier runs left many small files: one write per dataset folder.
-    write_table(rows.repartition(16), path)
-    compact(spark, path, target_bytes)
-    return spark.read.parquet(path)
+    root = new_work_path(spark, "curated-small-files")
+    # Earlier runs left many small files.
+    snapshots.publish(curated_rows(spark, tables_dir).repartition(16), root)
+    compact(spark, root, target_bytes)
+    return snapshots.read_published(spark, root)

@@ -1,17 +1,8 @@
-"""Replace a folder's contents as one step, through the Hadoop file system API.
-
-New files are written to a staging folder beside the target; the target is
-then swapped in by renames, so readers of the target path see either the
-old set of files or the new one, never a mix. The old files are not
-deleted: they stay in a retired folder beside the target, whose path is
-returned, for the owner of the data to remove once no reader needs them.
-"""
+"""Looking up paths through the Hadoop file system API."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,26 +14,3 @@ def _fs(spark: SparkSession, path: str):
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
-
-
-def replace_folder(spark: SparkSession, df: DataFrame, target: str, write) -> str | None:
-    """Write ``df`` with ``write(df, path)`` to a staging folder, then swap it in for ``target``.
-
-    Returns the retired folder holding the previous files, or None if there were none.
-    """
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{target.rstrip('/')}.__staging-{tag}"
-    retired = f"{target.rstrip('/')}.__retired-{tag}"
-    write(df, staging)
-    fs, t = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    s = jvm.org.apache.hadoop.fs.Path(staging)
-    r = jvm.org.apache.hadoop.fs.Path(retired)
-    had_old = fs.exists(t)
-    if had_old and not fs.rename(t, r):
-        raise OSError(f"could not retire {target}")
-    if not fs.rename(s, t):
-        if had_old:
-            fs.rename(r, t)
-        raise OSError(f"could not publish {target}")
-    return retired if had_old else None
