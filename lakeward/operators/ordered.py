@@ -122,3 +122,28 @@ def last_non_null_within(
     return out.select(
         *df.columns, F.coalesce(F.col("_local"), F.col("_carry.v")).alias(f"prev_nn_{value}")
     )
+
+
+def running_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    num_slices: int | None = None,
+) -> DataFrame:
+    """Add ``sum_<v>``: the total of ``v`` over the key's rows up to and including each row.
+
+    ``keys`` + ``order`` must identify a row; without ``keys`` all rows are one
+    sequence. Values must not be null. ``df`` is read more than once.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    sliced = with_slices(df, [*keys, *order], num_slices)
+    w = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.withColumns({f"_sum_{v}": F.sum(v).over(w) for v in values})
+    summary = sliced.groupBy("_slice", *keys).agg(*[F.sum(v).alias(f"_all_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        "_slice", *keys, *[F.coalesce(F.sum(f"_all_{v}").over(before), F.lit(0)).alias(f"_before_{v}") for v in values]
+    )
+    out = local.join(summary, ["_slice", *keys])
+    return out.select(*df.columns, *[(F.col(f"_sum_{v}") + F.col(f"_before_{v}")).alias(f"sum_{v}") for v in values])

@@ -33,9 +33,13 @@ def quarantine_rows(parsed: DataFrame, keep=("bucket", "object_key")) -> DataFra
     Columns: ``keep``, record_no, reason, field_count, expected. One pass:
     a rejected object's own row and bad records come from the same stream.
     """
-    keep = list(keep)
-    rows = landed.records_outer(parsed, keep).where(F.col("reject").isNotNull() | F.col("bad"))
+    return quarantined(landed.records_outer(parsed, keep), keep)
+
+
+def quarantined(rows: DataFrame, keep=("bucket", "object_key")) -> DataFrame:
+    """The rows of :func:`quarantine_rows`, from the stream of :func:`landed.records_outer`."""
     rejected = F.col("reject").isNotNull()
+    rows = rows.where(rejected | F.col("bad"))
     return rows.select(
         *keep,
         F.when(~rejected, F.col("record_no")).alias("record_no"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.values import first_folder, strict_boolean, strict_date, utc_date
@@ -14,8 +15,9 @@ from lakeward.plans.quality import curated_rows
 from lakeward.plans.scans import scan_customers
 from lakeward.session import new_work_path
 from lakeward.sinks import snapshots
-from lakeward.sinks.writers import read_back, write_csv, write_table
+from lakeward.sinks.writers import check_format, read_back, write_csv, write_table
 from lakeward.sources import landed
+from lakeward.sources.csv_folders import read_csv_folder
 from lakeward.zones import CUSTOMER_COLUMNS
 
 DEFAULT_PARTITION_DATE = "2026-03-02"
@@ -67,6 +69,28 @@ def read_csv(spark: SparkSession, path: str, columns=CUSTOMER_COLUMNS, multi_lin
     )
 
 
+def convert_folder(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    fmt: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str | None = None,
+    quoted_breaks: bool = True,
+) -> None:
+    """Convert the CSV files below ``src`` to Parquet or ORC at ``dst``.
+
+    ``where`` filters the rows (all columns are text) and ``columns`` chooses
+    columns; without them everything is kept. Another format is refused
+    before anything is read.
+    """
+    fmt = check_format(fmt)
+    rows = read_csv_folder(spark, src, quoted_breaks=quoted_breaks)
+    if where is not None:
+        rows = rows.where(where)
+    write_table(rows.select(*columns) if columns else rows, dst, fmt)
+
+
 def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated rows landed as CSV and read back unchanged."""
     path = new_work_path(spark, "csv-sink")

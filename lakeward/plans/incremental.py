@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.values import next_run_date, utc_at, utc_timestamp
+from lakeward.functions.values import first_folder, next_run_date, utc_at, utc_date, utc_timestamp
 from lakeward.operators import quality
 from lakeward.plans.curation import distinct_records, publish_runs, quarantine_rows
 from lakeward.session import new_work_path, read_table
@@ -159,3 +159,22 @@ def quality_publish(spark: SparkSession, tables_dir: str, context: str = DEFAULT
     publish_runs(results, path, context)
     back = read_back("rule_id bigint, observed double, outcome string, context string, run_id string", spark, path)
     return back.select("context", "run_id", "rule_id", "observed", "outcome")
+
+
+def curation_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and landing day: how long versions wait for the daily run that curates them."""
+    parsed = landed.parse(run_versions(landed.load(spark, tables_dir)))
+    waited = F.unix_micros(utc_at(F.col("run_date"), CURATE_RUN_HOUR)) - F.unix_micros("landed_at")
+    curated = F.col("reject").isNull()
+    versions = parsed.select(
+        first_folder(F.col("object_key")).alias("dataset"),
+        utc_date(F.col("landed_at")).alias("landed_date"),
+        curated.alias("ok"),
+        F.when(curated, waited).alias("waited"),
+    )
+    return versions.groupBy("dataset", "landed_date").agg(
+        F.count_if("ok").alias("curated"),
+        F.count_if(~F.col("ok")).alias("rejected"),
+        (F.avg("waited") / 1e6).alias("mean_delay_s"),
+        (F.max("waited") / 1e6).alias("max_delay_s"),
+    )

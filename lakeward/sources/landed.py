@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions import csvtext
-from lakeward.functions.values import first_folder, is_csv_key, utc_timestamp
+from lakeward.functions.values import is_csv_key, utc_timestamp
 from lakeward.operators.joins import semi_join_checked
 from lakeward.session import read_table
 from lakeward.zones import CUSTOMER_COLUMNS, PARTNER_BUCKET, PARTNER_PREFIX, RAW_BUCKET
@@ -212,9 +212,9 @@ def customer_records(
     return recs.select(*keep, "record_no", *by_name(columns))
 
 
-def with_dataset(df: DataFrame) -> DataFrame:
-    """Add ``dataset``, the first folder of the object key."""
-    return df.withColumn("dataset", first_folder(F.col("object_key")))
+def record_key() -> Column:
+    """A digest of the eight customer columns, equal for equal records (nulls equal)."""
+    return F.sha2(F.to_json(F.struct(*CUSTOMER_COLUMNS)), 256)
 
 
 def tree_customer_records(
