@@ -2,9 +2,8 @@
 
 A rule is a row ``(metric, column_name, op, threshold)``; metrics are
 ``ColumnCount``, ``RowCount``, ``NullCount <col>`` and ``DistinctCount <col>``,
-names matched ignoring case and surrounding spaces. Metrics are computed in
-one pass per grouping, in long form, and joined to the rules, so a ruleset
-never needs to be collected to the driver.
+names matched ignoring case and surrounding spaces. Only the metrics that the
+rules name are computed, all in one aggregation, and joined to the rules.
 """
 
 from __future__ import annotations
@@ -51,65 +50,27 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = T
     )
 
 
-def metrics(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Long-form metrics per group: ``keys``, ``mkey``, ``observed`` (double).
+def metrics(df: DataFrame, columns: Sequence[str], wanted: Iterable[str], keys: Sequence[str] = (), present: str | None = None) -> DataFrame:
+    """The ``wanted`` metrics per group, from one aggregation: ``keys``, ``mkey``, ``observed`` (double).
 
-    ``mkey`` is ``rowcount``, ``columncount``, ``nullcount|<col>`` or
-    ``distinctcount|<col>``; one extra ``*`` row per group carries rules whose
-    metric or column cannot be resolved.
+    Metrics are ``rowcount``, ``columncount``, ``nullcount|<col>``,
+    ``distinctcount|<col>`` and ``*``, which is always null. Rows where the
+    column ``present`` is false only name a group; their values must be null.
     """
-    keys = list(keys)
-    lf = long_form(df, columns, keys)
-    per_col = lf.groupBy(*keys, "column_name").agg(
-        F.count_if(F.col("value").isNull()).cast("double").alias("nulls"),
-        F.count_distinct("value").cast("double").alias("distinct"),
-        F.count(F.lit(1)).cast("double").alias("rows"),
-    )
-    col_rows = per_col.select(
-        *keys,
-        F.inline(
-            F.array(
-                F.struct(F.concat(F.lit("nullcount|"), F.lower("column_name")).alias("mkey"), F.col("nulls").alias("observed")),
-                F.struct(F.concat(F.lit("distinctcount|"), F.lower("column_name")).alias("mkey"), F.col("distinct").alias("observed")),
-            )
-        ),
-    )
-    first = columns[0]
-    grp_rows = per_col.where(F.col("column_name") == first).select(
-        *keys,
-        F.inline(
-            F.array(
-                F.struct(F.lit("rowcount").alias("mkey"), F.col("rows").alias("observed")),
-                F.struct(F.lit("columncount").alias("mkey"), F.lit(float(len(columns))).alias("observed")),
-                F.struct(F.lit(_ANY).alias("mkey"), F.lit(None).cast("double").alias("observed")),
-            )
-        ),
-    )
-    return col_rows.unionByName(grp_rows)
-
-
-def group_metrics_with_empty(
-    df: DataFrame, columns: Sequence[str], groups: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Metrics for every group of ``groups``, giving groups without rows zero counts."""
-    m = metrics(df, columns, keys)
-    empty = groups.select(*keys).join(df.select(*keys).distinct(), list(keys), "left_anti")
-    zero = empty.select(
-        *keys,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(k).alias("mkey"), F.lit(v).cast("double").alias("observed"))
-                    for k, v in (
-                        [("rowcount", 0.0), ("columncount", float(len(columns))), (_ANY, None)]
-                        + [(f"nullcount|{c.lower()}", 0.0) for c in columns]
-                        + [(f"distinctcount|{c.lower()}", 0.0) for c in columns]
-                    )
-                ]
-            )
-        ),
-    )
-    return m.unionByName(zero)
+    here = F.col(present) if present else F.lit(True)
+    named = {c.lower(): F.col(c) for c in columns}
+    counted, observed = {"_rows": F.count_if(here)}, {}
+    for n, key in enumerate(sorted(wanted)):
+        metric, _, column = key.partition("|")
+        if metric == "nullcount":
+            counted[f"_m{n}"] = F.count_if(here & named[column].isNull())
+        elif metric == "distinctcount":
+            counted[f"_m{n}"] = F.count_distinct(named[column])
+        fixed = {"rowcount": F.col("_rows"), "columncount": F.lit(len(columns)), _ANY: F.lit(None)}
+        observed[key] = fixed[metric] if metric in fixed else F.col(f"_m{n}")
+    rows = df.groupBy(*keys).agg(*[c.alias(name) for name, c in counted.items()])
+    pairs = [F.struct(F.lit(k).alias("mkey"), v.cast("double").alias("observed")) for k, v in observed.items()]
+    return rows.select(*keys, F.inline(F.array(*pairs)))
 
 
 def rule_key(rules: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -144,25 +105,19 @@ def evaluate(
     rules: DataFrame,
     columns: Sequence[str] | None = None,
     keys: Sequence[str] = (),
-    groups: DataFrame | None = None,
+    present: str | None = None,
 ) -> DataFrame:
     """Evaluate rules per group of ``keys``: ``keys``, rule columns, ``observed``, ``outcome``.
 
-    ``groups`` lists groups that must get a row even with no data rows.
+    Without ``keys`` the whole table is one group, even when it is empty. Rows
+    where ``present`` is false give a group without data rows its outcomes.
     Advisory only: nothing here filters ``df``.
     """
     columns = list(columns or [c for c in df.columns if c not in keys])
-    if not keys:
-        # One whole-table group that exists even when the table is empty.
-        df = df.withColumn("_all", F.lit(0))
-        groups = df.sparkSession.range(1).select(F.lit(0).alias("_all"))
-        keys = ["_all"]
-        return evaluate(df, rules, columns, keys, groups).drop("_all")
-    m = (
-        group_metrics_with_empty(df, columns, groups, keys)
-        if groups is not None
-        else metrics(df, columns, keys)
-    )
-    r, _ = checked_broadcast(rule_key(rules, columns), 100_000)
-    out = m.join(r, "mkey")
+    keyed = rule_key(rules, columns)
+    # However many rules there are, they name at most two metrics per column and three more.
+    wanted = [r["mkey"] for r in keyed.select("mkey").distinct().collect()]
+    measured = metrics(df, columns, wanted or [_ANY], keys, present)
+    keyed, _ = checked_broadcast(keyed, 100_000)
+    out = measured.join(keyed, "mkey")
     return out.withColumn("outcome", compare(F.col("observed"), F.col("op"), F.col("threshold")))

@@ -111,37 +111,34 @@ def curate_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(schema, spark, dst).select("run_date", *CUSTOMER_COLUMNS)
 
 
-def daily_runs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(parsed versions with run_date, distinct rows per run), computed in one batch."""
-    objects = landed.load(spark, tables_dir)
-    parsed = landed.parse(run_versions(objects)).drop("body")
-    return parsed, run_rows(parsed)
+def daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct rows per run, computed in one batch."""
+    return run_rows(landed.parse(run_versions(landed.load(spark, tables_dir))))
 
 
 def daily_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per daily run: versions, bytes, rejects, bad records, records and distinct rows written."""
     objects = landed.load(spark, tables_dir)
-    parsed, rows = daily_runs(spark, tables_dir)
-    per_run = parsed.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.sum("size_bytes").alias("bytes"),
-        F.count_if(F.col("reject").isNotNull()).alias("rejected"),
-    )
-    recs = landed.records(parsed, ["run_date"]).groupBy("run_date").agg(
-        F.count_if("bad").alias("bad_records"), F.count_if(~F.col("bad")).alias("records")
-    )
-    written = rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("written"))
-    cal = run_calendar(objects)
-    out = cal.join(per_run, "run_date", "left").join(recs, "run_date", "left").join(written, "run_date", "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "run_date", *[F.coalesce(c, zero).alias(c) for c in ("versions", "bytes", "rejected", "bad_records", "records", "written")]
-    )
+    rows = landed.records_outer(landed.parse(run_versions(objects)), ["run_date", "size_bytes"]).select("*", *landed.by_name())
+    # Every version has exactly one row without a record number or with the first.
+    version = F.coalesce("record_no", F.lit(1)) == 1
+    good = F.col("record_no").isNotNull() & ~F.col("bad")
+    counts = {
+        "versions": F.count_if(version),
+        "bytes": F.sum(F.when(version, F.col("size_bytes"))),
+        "rejected": F.count_if(F.col("reject").isNotNull()),
+        "bad_records": F.count_if("bad"),
+        "records": F.count_if(good),
+        "written": F.count_distinct(F.when(good, landed.record_key())),
+    }
+    per_run = rows.groupBy("run_date").agg(*[v.alias(c) for c, v in counts.items()])
+    out = run_calendar(objects).join(per_run, "run_date", "left")
+    return out.select("run_date", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts])
 
 
 def rules_per_run(spark: SparkSession, tables_dir: str, ruleset: str = "customer_basic") -> DataFrame:
     """A ruleset evaluated on each daily run's distinct rows."""
-    _, rows = daily_runs(spark, tables_dir)
+    rows = daily_runs(spark, tables_dir)
     rules = read_table(spark, tables_dir, "quality_rules").where(F.col("ruleset") == ruleset)
     out = quality.evaluate(rows, rules, CUSTOMER_COLUMNS, keys=["run_date"])
     return out.select("run_date", "rule_id", "observed", "outcome")
@@ -149,7 +146,7 @@ def rules_per_run(spark: SparkSession, tables_dir: str, ruleset: str = "customer
 
 def quality_publish(spark: SparkSession, tables_dir: str, context: str = DEFAULT_CONTEXT) -> DataFrame:
     """Default-ruleset outcomes of each daily run, published to a results table by run id."""
-    _, rows = daily_runs(spark, tables_dir)
+    rows = daily_runs(spark, tables_dir)
     rules = read_table(spark, tables_dir, "quality_rules").where(F.col("ruleset") == "default")
     out = quality.evaluate(rows, rules, CUSTOMER_COLUMNS, keys=["run_date"])
     results = out.select(

@@ -42,10 +42,12 @@ def rules_per_object(spark: SparkSession, tables_dir: str, ruleset: str = "custo
     """A ruleset evaluated separately on the records of every non-rejected raw-zone object."""
     objects = landed.load(spark, tables_dir)
     parsed = landed.parse(landed.tree(landed.raw_zone(objects)))
-    recs = landed.customer_records(parsed, keep=("object_key",))
-    groups = parsed.where(F.col("reject").isNull()).select("object_key")
+    rows = landed.records_outer(parsed, ["object_key"]).where(F.col("reject").isNull())
+    # An object without good records keeps a row that only names it.
+    rows = rows.withColumn("_good", F.col("record_no").isNotNull() & ~F.col("bad"))
+    rows = rows.select("object_key", "_good", *[F.when(F.col("_good"), v).alias(c) for c, v in zip(CUSTOMER_COLUMNS, landed.by_name())])
     rules = read_table(spark, tables_dir, "quality_rules").where(F.col("ruleset") == ruleset)
-    out = quality.evaluate(recs.drop("record_no"), rules, CUSTOMER_COLUMNS, keys=["object_key"], groups=groups)
+    out = quality.evaluate(rows, rules, CUSTOMER_COLUMNS, keys=["object_key"], present="_good")
     return out.select("object_key", "rule_id", "observed", "outcome")
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import csvtext
 from lakeward.functions.values import is_csv_key, utc_timestamp
-from lakeward.operators.joins import semi_join_checked
+from lakeward.operators import joins
+from lakeward.operators.joins import checked_broadcast
 from lakeward.session import read_table
 from lakeward.zones import CUSTOMER_COLUMNS, PARTNER_BUCKET, PARTNER_PREFIX, RAW_BUCKET
 
@@ -82,11 +83,19 @@ def latest_versions(objects: DataFrame, as_of: Column | str | None = None) -> Da
 def tree(objects: DataFrame, as_of: Column | str | None = None) -> DataFrame:
     """Rows of ``objects`` that are the current version of their key as of a time.
 
-    Only (bucket, key, time, id) are shuffled to pick current versions; the
-    bodies are filtered by a broadcast semi join of bounded size.
+    Only (bucket, key, time, id) are shuffled to pick current versions. The
+    bodies are filtered where they are read, by a broadcast of the current ids or
+    of the others, whichever is small enough; only when both exceed the limit
+    are bodies shuffled.
     """
     ids = latest_versions(objects, as_of).select("object_id")
-    return semi_join_checked(objects, ids, "object_id")
+    side, small = checked_broadcast(ids, joins.BROADCAST_ROW_LIMIT)
+    if not small:
+        others = objects.select("object_id").join(ids, "object_id", "left_anti")
+        others, small = checked_broadcast(others, joins.BROADCAST_ROW_LIMIT)
+        if small:
+            return objects.join(others, "object_id", "left_anti")
+    return objects.join(side, "object_id", "left_semi")
 
 
 def _is_partner_key(key: Column) -> Column:
