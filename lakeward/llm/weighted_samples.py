@@ -1,16 +1,14 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a bag of words, each weighted by how often it occurs. For every
-weighted word, gamma-distributed numbers that depend only on the word decide
-how early it comes; the earliest word, with its quantised weight, is the
-sample. Two documents draw the same sample with a probability equal to their
+A document is a bag of words, each weighted by how often it occurs. A word
+that occurs n times stands for n numbered units, and each of ``SAMPLES``
+hashes picks the unit with its smallest value among all units of the
+document. Two documents pick the same unit with a probability equal to their
 generalised Jaccard similarity, the sum of smaller weights over the sum of
-larger ones.
+larger ones, because they share as many units of a word as the smaller weight.
 
-Words are dealt by hash into ``SAMPLES`` bins and each bin draws one sample,
-so every word is weighed once instead of ``SAMPLES`` times. Bins empty in both
-documents say nothing and are left out of the comparison. The work is plain
-SQL: an explode and grouped minima that run where the texts are.
+The work is plain SQL: an explode and grouped minima that run where the texts
+are.
 """
 
 from __future__ import annotations
@@ -22,45 +20,31 @@ SAMPLES = 64
 SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _uniform(value: Column) -> Column:
-    """A 32-bit number as a fraction strictly between 0 and 1."""
-    return (value.bitwiseAND(0xFFFFFFFF) + F.lit(0.5)) / F.lit(float(1 << 32))
-
-
 def samples(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """The samples of every text: ``keys`` and ``samples``, an ascending array of long.
 
-    ``keys`` must identify a row. An entry holds the bin above 16 bits that
-    stand for the sampled word and weight. Words are lower-cased. A null or
+    ``keys`` must identify a row. An entry holds the number of the hash above
+    16 bits that stand for the unit it picked. Words are lower-cased. A null or
     blank text has no samples. If ``texts`` is already partitioned by one of
     the keys nothing is shuffled; else one shuffle groups the words by text.
     """
     words = texts.select(*keys, F.explode_outer(F.split(F.lower(text), SPACE)).alias("_w"))
     words = words.select(*keys, F.when(F.col("_w") != "", F.xxhash64("_w")).alias("_h"))
     weighed = words.groupBy(*keys, "_h").agg(F.count(F.lit(1)).alias("_n"))
-    weighed = weighed.select(*keys, "_h", F.log("_n").alias("_log"), F.xxhash64("_h").alias("_a"), F.xxhash64("_h", F.lit(1)).alias("_b"), F.xxhash64("_h", F.lit(2)).alias("_c"))
-    # Gamma(2, 1) is the sum of two exponentials.
-    drawn = weighed.select(
-        *keys, "_h", "_log", "_c", (-F.log(_uniform(F.col("_a")) * _uniform(F.shiftrightunsigned("_a", 32)))).alias("_r"),
-        F.log(-F.log(_uniform(F.col("_b")) * _uniform(F.shiftrightunsigned("_b", 32)))).alias("_log_c"), _uniform(F.col("_c")).alias("_beta"),
-    )
-    level = drawn.withColumn("_t", F.floor(F.col("_log") / F.col("_r") + F.col("_beta")))
-    when = F.col("_log_c") - F.col("_r") * (F.col("_t") - F.col("_beta") + 1)
-    # Arrival and sample in one long, so that the minimum needs no sorting; arrivals stay within 128 of zero but for odds under 2^-32.
-    arrival = F.floor((F.greatest(F.lit(-127.0), F.least(F.lit(127.0), when)) + 128) * F.lit(float(1 << 38))).cast("long")
-    entry = F.shiftleft(arrival, 16) + F.xxhash64("_h", "_t").bitwiseAND(0xFFFF)
-    first = level.select(*keys, F.pmod(F.shiftrightunsigned("_c", 32), F.lit(SAMPLES)).alias("_bin"), F.when(F.col("_h").isNotNull(), entry).alias("_e"))
-    first = first.groupBy(*keys, "_bin").agg(F.min("_e").alias("_e"))
-    held = F.when(F.col("_e").isNotNull(), F.shiftleft(F.col("_bin"), 16) + F.col("_e").bitwiseAND(0xFFFF))
-    return first.groupBy(*keys).agg(F.sort_array(F.collect_list(held)).alias("samples"))
+    units = weighed.select(*keys, "_h", F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("_unit"))
+    units = units.select(*keys, F.when(F.col("_h").isNotNull(), F.xxhash64("_h", "_unit")).alias("_u"))
+    # The hash of a null is not null.
+    least = [F.min(F.when(F.col("_u").isNotNull(), F.xxhash64(F.lit(k), "_u"))).alias(f"_m{k}") for k in range(SAMPLES)]
+    held = F.array(*[F.lit(k << 16) + F.col(f"_m{k}").bitwiseAND(0xFFFF) for k in range(SAMPLES)])
+    none = F.array().cast("array<bigint>")
+    return units.groupBy(*keys).agg(*least).select(*keys, F.when(F.col("_m0").isNull(), none).otherwise(held).alias("samples"))
 
 
 def fingerprint(values: Column) -> Column:
-    """Samples as text: six hex digits each, two for the bin and four for the sample."""
+    """Samples as text: six hex digits each, two for the hash and four for the unit."""
     return F.array_join(F.transform(values, lambda v: F.lower(F.lpad(F.hex(v), 6, "0"))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated similarity (0 to 1) of the texts behind two arrays of samples; 1 if both are empty."""
-    bins = F.size(F.array_union(F.transform(a, lambda v: F.shiftright(v, 16)), F.transform(b, lambda v: F.shiftright(v, 16))))
-    return F.when(bins == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / bins)
+    return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(F.size(F.array_intersect(a, b)) / SAMPLES)

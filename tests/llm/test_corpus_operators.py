@@ -205,6 +205,15 @@ def test_sample_collisions_estimate_weighted_similarity(spark):
     assert abs(miss.mean()) < 0.03 and miss.std() < 0.1
 
 
+def test_samples_weigh_a_dominant_word_in_full(spark):
+    # Made-up texts that mostly repeat one word, half as often in the second of each pair.
+    pairs = [(f"{'oure' if k == 0 else f'w{k}'} ", f"x{k} y{k} z{k}") for k in range(40)]
+    df = spark.createDataFrame([(k, w * 100 + rest, w * 50 + rest) for k, (w, rest) in enumerate(pairs)], "doc_id long, a string, b string")
+    a, b = (weighted_samples.samples(df, ["doc_id"], c).withColumnRenamed("samples", c) for c in "ab")
+    got = [r.s for r in a.join(b, "doc_id").select(weighted_samples.likeness(F.col("a"), F.col("b")).alias("s")).collect()]
+    assert np.mean(got) == pytest.approx(53 / 103, abs=0.04)
+
+
 def test_rates_meet_domain_targets(spark):
     # Made-up corpus of two languages, a fifth of it unlabelled.
     rows = [(k, ("the cat and dog " if k % 4 else "der hund und katze ") * 5, None if k % 5 == 0 else ("en" if k % 4 else "de"), k) for k in range(400)]
