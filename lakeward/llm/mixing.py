@@ -1,7 +1,7 @@
 """Mixing a corpus to target domain weights with soft membership.
 
 A document can belong to several domains, and some have no label. A naive
-Bayes model over frequent words, learned from the labelled documents, gives
+Bayes model over the frequent words, learned from the labelled documents, gives
 each document a probability per domain. Then every document gets a rate, how
 often it should be read, such that the expected tokens per domain meet their
 targets. A document's rate is the mean of its domains' factors, weighted by
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeward.session import read_table, shared_dir
 
+#: Documents to learn from, per domain, so that each domain is represented.
 SAMPLE_ROWS = 20_000
 VOCABULARY = 400
 SPACE = r"[\x20\x09-\x0D]+"
@@ -37,35 +38,48 @@ STEPS = 10_000
 @dataclass
 class DomainModel:
     domains: list[str]
-    prior: list[float]  # log share of each domain
-    words: DataFrame  # word, and one log probability per domain: p0, p1, ...
+    words: DataFrame  # word, and one log probability per domain: p0, p1, ...; the empty word has the domains' log shares
 
 
 def _words(text: str = "text") -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACE), "")
 
 
+def _marked(words: Column | str) -> Column:
+    """The distinct words of an array and the empty word."""
+    return F.array_union(F.array(F.lit("")), words)
+
+
 def _add(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, columns)
 
 
 def train(documents: DataFrame, domain: str, max_rows: int = SAMPLE_ROWS) -> DomainModel:
-    """Learn word probabilities per value of ``domain`` from about ``max_rows`` labelled documents, chosen by a hash of their id."""
+    """Learn word probabilities per value of ``domain`` from about ``max_rows`` labelled documents of each, chosen by a hash of their id."""
     spark = documents.sparkSession
     known = documents.where(F.col(domain).isNotNull()).select(F.col(domain).cast("string").alias("domain"), "doc_id", "text")
     sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     domains, total = sorted(sizes), sum(sizes.values())
-    if total > max_rows:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * max_rows / total) + 1)
-    seen = known.select("domain", F.explode(F.array_union(_words(), F.array(F.lit("")))).alias("word"))
-    # The empty word stands once in every document and so counts them.
-    counts = seen.groupBy("word").agg(*[F.count(F.when(F.col("domain") == d, 1)).alias(f"p{k}") for k, d in enumerate(domains)], F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY + 1).collect()
-    rows = {r["word"]: r for r in top}
-    docs = [rows[""][f"p{k}"] if rows else 0 for k in range(len(domains))]
-    words = [(w, *[math.log((r[f"p{k}"] + 0.5) / (docs[k] + 1)) for k in range(len(domains))]) for w, r in rows.items() if w]
+    limits = {d: int((1 << 40) * max_rows / n) for d, n in sizes.items() if n > max_rows}
+    if limits:
+        limit = F.broadcast(spark.createDataFrame(list(limits.items()), "domain string, _limit long"))
+        chosen = F.col("_limit").isNull() | (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("_limit"))
+        known = known.join(limit, "domain", "left").where(chosen)
+    seen = known.select("domain", F.explode(_marked(_words())).alias("word"))
+    counts = seen.groupBy("domain", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # The empty word stands once in every document: it comes first and counts them.
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(VOCABULARY + 1).select("word")
+    held: dict[str, dict[str, int]] = {}
+    for r in counts.join(F.broadcast(top), "word", "left_semi").collect():
+        held.setdefault(r["word"], {})[r["domain"]] = r["n"]
+    docs = held.pop("", {})
+    words = [("", *[math.log(sizes[d] / total) for d in domains])]
+    for word, n in held.items():
+        # Each domain gets one more document, which holds the word as often as the domains do on average.
+        usual = sum(n[d] / docs[d] for d in n) / len(domains)
+        words.append((word, *[math.log((n.get(d, 0) + usual) / (docs[d] + 1)) for d in domains]))
     schema = ", ".join(["word string", *[f"p{k} double" for k in range(len(domains))]])
-    return DomainModel(domains, [math.log(sizes[d] / total) for d in domains], spark.createDataFrame(words, schema))
+    return DomainModel(domains, spark.createDataFrame(words, schema))
 
 
 def memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
@@ -74,14 +88,11 @@ def memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
     Texts without a known word, empty and null ones included, get the shares
     of the labelled documents.
     """
-    listed = F.array(*[F.lit(r["word"]) for r in model.words.select("word").collect()]).cast("array<string>")
-    held = documents.select("doc_id", F.inline(F.array(F.struct(_words().alias("words")))))
-    found = held.select("doc_id", F.size("words").cast("long").alias("n_tokens"), F.explode_outer(F.array_intersect("words", listed)).alias("word"))
+    split = documents.select("doc_id", F.inline(F.array(F.struct(_words().alias("words")))))
+    held = split.select("doc_id", F.size("words").cast("long").alias("n_tokens"), F.explode(_marked("words")).alias("word"))
     names = [f"p{k}" for k in range(len(model.domains))]
-    # The word list has at most VOCABULARY rows.
-    logs = found.join(F.broadcast(model.words), "word", "left").groupBy("doc_id", "n_tokens").agg(
-        *[(F.coalesce(F.sum(p), F.lit(0.0)) + prior).alias(p) for p, prior in zip(names, model.prior)]
-    )
+    # The word list has at most VOCABULARY rows. Its empty word keeps every document.
+    logs = held.join(F.broadcast(model.words), "word").groupBy("doc_id", "n_tokens").agg(*[F.sum(p).alias(p) for p in names])
     top = F.greatest(*names) if len(names) > 1 else F.col(names[0])
     raised = logs.select("doc_id", "n_tokens", *[F.exp(F.col(p) - top).alias(p) for p in names])
     return raised.select("doc_id", "n_tokens", *[(F.col(p) / _add([F.col(q) for q in names])).alias(p) for p in names])

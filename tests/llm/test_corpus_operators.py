@@ -226,6 +226,19 @@ def test_rates_meet_domain_targets(spark):
     assert mixing.mix(df.limit(0), "lang").count() == 0
 
 
+def test_rare_domains_claim_no_others(spark):
+    # Made-up words: 3,000 documents in a large language with 600 common words, 4 in a small one with its own.
+    rng = random.Random(6)
+    rows = [(k, " ".join(rng.sample([f"en{w}" for w in range(600)], 450)), "en") for k in range(3000)]
+    rows += [(3000 + k, " ".join(rng.sample([f"fy{w}" for w in range(30)], 20)), "fy" if k < 4 else None) for k in range(8)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    model = mixing.train(df, "lang", max_rows=50)
+    assert model.domains == ["en", "fy"]
+    got = {r.doc_id: r.p1 for r in mixing.memberships(df, model).collect()}
+    assert len(got) == len(rows)
+    assert max(got[k] for k in range(3000)) < 0.01
+
+
 def test_factorization_machine_learns_pairs():
     """Made-up labels that need both terms: no linear model separates them."""
     rng = np.random.default_rng(0)
