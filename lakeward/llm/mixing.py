@@ -1,7 +1,7 @@
 """Mixing a corpus to target domain weights with soft membership.
 
 A document can belong to several domains, and some have no label. A naive
-Bayes model over the frequent words, learned from the labelled documents, gives
+Bayes model over the frequent words of each domain, learned from the labelled documents, gives
 each document a probability per domain. Then every document gets a rate, how
 often it should be read, such that the expected tokens per domain meet their
 targets. A document's rate is the mean of its domains' factors, weighted by
@@ -17,12 +17,12 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.session import read_table, shared_dir
 
-#: Documents to learn from, per domain, so that each domain is represented.
+#: Documents to learn from and words to know, both per domain, so that small domains are known as well as large ones.
 SAMPLE_ROWS = 20_000
 VOCABULARY = 400
 SPACE = r"[\x20\x09-\x0D]+"
@@ -68,7 +68,8 @@ def train(documents: DataFrame, domain: str, max_rows: int = SAMPLE_ROWS) -> Dom
     seen = known.select("domain", F.explode(_marked(_words())).alias("word"))
     counts = seen.groupBy("domain", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     # The empty word stands once in every document: it comes first and counts them.
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(VOCABULARY + 1).select("word")
+    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("n"), "word"))
+    top = counts.withColumn("_rank", rank).where(F.col("_rank") <= VOCABULARY + 1).select("word").distinct()
     held: dict[str, dict[str, int]] = {}
     for r in counts.join(F.broadcast(top), "word", "left_semi").collect():
         held.setdefault(r["word"], {})[r["domain"]] = r["n"]
@@ -91,7 +92,7 @@ def memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
     split = documents.select("doc_id", F.inline(F.array(F.struct(_words().alias("words")))))
     held = split.select("doc_id", F.size("words").cast("long").alias("n_tokens"), F.explode(_marked("words")).alias("word"))
     names = [f"p{k}" for k in range(len(model.domains))]
-    # The word list has at most VOCABULARY rows. Its empty word keeps every document.
+    # The word list has at most VOCABULARY rows per domain. Its empty word keeps every document.
     logs = held.join(F.broadcast(model.words), "word").groupBy("doc_id", "n_tokens").agg(*[F.sum(p).alias(p) for p in names])
     top = F.greatest(*names) if len(names) > 1 else F.col(names[0])
     raised = logs.select("doc_id", "n_tokens", *[F.exp(F.col(p) - top).alias(p) for p in names])

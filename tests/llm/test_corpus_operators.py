@@ -226,7 +226,7 @@ def test_rates_meet_domain_targets(spark):
     assert mixing.mix(df.limit(0), "lang").count() == 0
 
 
-def test_rare_domains_claim_no_others(spark):
+def test_rare_domains_are_known_and_claim_no_others(spark):
     # Made-up words: 3,000 documents in a large language with 600 common words, 4 in a small one with its own.
     rng = random.Random(6)
     rows = [(k, " ".join(rng.sample([f"en{w}" for w in range(600)], 450)), "en") for k in range(3000)]
@@ -236,7 +236,7 @@ def test_rare_domains_claim_no_others(spark):
     assert model.domains == ["en", "fy"]
     got = {r.doc_id: r.p1 for r in mixing.memberships(df, model).collect()}
     assert len(got) == len(rows)
-    assert max(got[k] for k in range(3000)) < 0.01
+    assert max(got[k] for k in range(3000)) < 0.01 and min(got[k] for k in range(3000, 3008)) > 0.99
 
 
 def test_factorization_machine_learns_pairs():
