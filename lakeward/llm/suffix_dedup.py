@@ -16,6 +16,8 @@ with one anchor. What is shuffled is one short record per segment:
    suffixes in common, so the first copy settles the later ones.
 2. Only segments that share an anchor but differ elsewhere are cut out of
    their texts, put in suffix order and judged by longest previous factors.
+   Where one anchor has very many, their strings are spread over all groups by
+   content, so that equal strings still meet.
 3. The spans found are merged per document and cut from the text.
 
 Records travel packed as arrays, one row per block of records. Copies are
@@ -47,6 +49,8 @@ PIECE_BYTES = 1 << 20
 BLOCK_BYTES = 48 << 20
 #: Text per group of the shuffles.
 GROUP_BYTES = 16 << 20
+#: Differing segments of one anchor that are put in suffix order together; the strings of more are spread.
+TOGETHER = 4096
 
 #: One segment: part of the anchor's hash, hash of the whole segment, document, first byte, bytes.
 SEGMENT = np.dtype([("anchor", "<u4"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("size", "u1")])
@@ -170,25 +174,30 @@ def longest_previous(docs: list[int], common: list[int]) -> list[int]:
     return best
 
 
-def judge(pieces: list[tuple[int, int, bytes]]) -> np.ndarray:
-    """Spans of pieces of text, given as (document, offset, bytes), that an earlier document's piece also holds."""
-    if not pieces:
-        return np.zeros(0, SPAN)
+def strings(pieces: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of ``LENGTH`` bytes in pieces of text, given as (document, offset, bytes): documents, offsets, bytes."""
     data = np.frombuffer(b"".join(p[2] for p in pieces), np.uint8)
     lengths = np.array([len(p[2]) for p in pieces])
     counts = lengths - LENGTH + 1
     owner = np.repeat(np.arange(len(pieces)), counts)
     inner = np.arange(len(owner)) - np.repeat(counts.cumsum() - counts, counts)
     at = (lengths.cumsum() - lengths)[owner] + inner
-    # Suffixes ordered by their first LENGTH bytes; longer matches make no difference.
     heads = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at])
+    return np.array([p[0] for p in pieces])[owner], np.array([p[1] for p in pieces])[owner] + inner, heads
+
+
+def judge(pieces: list[tuple[int, int, bytes]]) -> np.ndarray:
+    """Spans of pieces of text, given as (document, offset, bytes), that an earlier document's piece also holds."""
+    if not pieces:
+        return np.zeros(0, SPAN)
+    # Suffixes ordered by their first LENGTH bytes; longer matches make no difference.
+    docs, starts, heads = strings(pieces)
     order = np.argsort(heads.view(f"S{LENGTH}").ravel(), kind="stable")
     heads = heads[order]
     differs = heads[1:] != heads[:-1]
     common = np.where(differs.any(1), differs.argmax(1), LENGTH)
-    docs = np.array([p[0] for p in pieces])[owner[order]]
+    docs, starts = docs[order], starts[order]
     found = np.array(longest_previous(docs.tolist(), [0, *common.tolist()])) >= LENGTH
-    starts = (np.array([p[1] for p in pieces])[owner] + inner)[order]
     return spans(docs[found], starts[found], np.full(found.sum(), LENGTH))
 
 
@@ -268,8 +277,9 @@ def repeated_spans(texts: DataFrame, groups: int) -> DataFrame:
             left = left[np.repeat(mixed, np.diff(np.append(first, len(left))))]
         rows = [(group, b, None) for b in ready]
         rows += [(g, pack(done[k]), None) for g, k in _split(_doc_group(done["doc"], groups), groups)]
-        # The unused content field carries the anchor's group to the next step.
-        left["content"] = group
+        # The unused content field carries the anchor's group to the next step, or ``groups`` if its strings are to be spread.
+        _, place, sizes = np.unique(left["anchor"], return_inverse=True, return_counts=True)
+        left["content"] = np.where(sizes[place] > TOGETHER, groups, group)
         rows += [(g, None, pack(left[k])) for g, k in _split(_doc_group(left["doc"], groups), groups)]
         return _table(rows, ["part", "spans", "wanted"])
 
@@ -278,27 +288,45 @@ def repeated_spans(texts: DataFrame, groups: int) -> DataFrame:
         rows = []
         if len(asked):
             of = dict(_texts(table))
+
+            def pieces(part: np.ndarray) -> list[tuple[int, int, bytes]]:
+                return [(d, s, of[d][s : s + n]) for d, s, n in zip(part["doc"].tolist(), part["start"].tolist(), part["size"].tolist())]
+
             for g, k in _split(asked["content"].astype(np.int64), groups):
-                part = asked[k]
-                joined = b"".join([of[d][s : s + n] for d, s, n in zip(part["doc"].tolist(), part["start"].tolist(), part["size"].tolist())])
-                rows.append((g, pack(part), joined))
-        return _table(rows, ["part", "segments", "texts"])
+                rows.append((g, pack(asked[k]), b"".join(p[2] for p in pieces(asked[k])), None))
+            spread = asked[asked["content"] == groups]
+            if len(spread):
+                docs, starts, heads = strings(pieces(spread))
+                # The first document here settles the later ones, so a common string is sent once.
+                each, place = np.unique(heads.view(f"S{LENGTH}").ravel(), return_inverse=True)
+                earliest = np.full(len(each), np.iinfo(np.int64).max)
+                np.minimum.at(earliest, place, docs)
+                repeats = docs > earliest[place]
+                done = spans(docs[repeats], starts[repeats], np.full(repeats.sum(), LENGTH))
+                rows.append((wanted.column("part")[0].as_py(), None, None, pack(done)))
+                sent, heads = np.zeros((~repeats).sum(), SEGMENT), heads[~repeats]
+                sent["doc"], sent["start"], sent["size"] = docs[~repeats], starts[~repeats], LENGTH
+                to = mix(np.pad(heads, ((0, 0), (0, -LENGTH % 8))).view(np.uint64)) >> np.uint64(32)
+                rows += [(g, pack(sent[k]), heads[k].tobytes(), None) for g, k in _split((to % np.uint64(groups)).astype(np.int64), groups)]
+        return _table(rows, ["part", "segments", "texts", "spans"])
 
     def order_suffixes(table: pa.Table) -> pa.Table:
         pieces = []
-        for head, joined in zip(table.column("segments").to_pylist(), table.column("texts").to_pylist()):
+        ready = table.column("spans").drop_null().to_pylist()
+        for head, joined in zip(table.column("segments").drop_null().to_pylist(), table.column("texts").drop_null().to_pylist()):
             at = 0
             for _, _, doc, start, size in unpack([head], SEGMENT).tolist():
                 pieces.append((doc, start, joined[at : at + size]))
                 at += size
         done = judge(pieces)
-        return _table([(g, pack(done[k])) for g, k in _split(_doc_group(done["doc"], groups), groups)], ["part", "spans"])
+        rows = [(table.column("part")[0].as_py(), b) for b in ready]
+        return _table(rows + [(g, pack(done[k])) for g, k in _split(_doc_group(done["doc"], groups), groups)], ["part", "spans"])
 
     packed = texts.select("doc_id", "text").mapInArrow(records, "part int, segments binary, spans binary")
     # Read twice below: once for the spans, once for the segments still wanted.
     compared = packed.groupBy("part").applyInArrow(compare, "part int, spans binary, wanted binary").checkpoint()
     wanted = compared.where(F.col("wanted").isNotNull()).select("part", "wanted")
-    cut = texts.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(cut_out, "part int, segments binary, texts binary")
+    cut = texts.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(cut_out, "part int, segments binary, texts binary, spans binary")
     judged = cut.groupBy("part").applyInArrow(order_suffixes, "part int, spans binary")
     return compared.where(F.col("spans").isNotNull()).select("part", "spans").unionByName(judged)
 

@@ -66,6 +66,30 @@ def test_repeats_match_byte_by_byte_search(spark, docs):
     assert suffix_dedup.remove_repeats(empty(spark)).count() == 0
 
 
+def test_common_phrase_is_judged_in_many_groups(spark, monkeypatch):
+    # Made-up texts: one phrase a byte too short to repeat by itself, with other letters around it each time.
+    rng = random.Random(9)
+    phrase = b"All offers on this page end on the last of June. "
+    texts = [bytes(rng.choices(range(97, 123), k=40)) + phrase + bytes(rng.choices(range(97, 123), k=40)) for _ in range(9000)]
+    anchors = suffix_dedup.segments([(k, 0, t) for k, t in enumerate(texts)])[1]
+    assert np.unique(anchors, return_counts=True)[1].max() > 6000
+    whole = suffix_dedup.judge
+
+    def bounded(pieces):
+        assert sum(len(p[2]) - 49 for p in pieces) < 40_000
+        return whole(pieces)
+
+    monkeypatch.setattr(suffix_dedup, "judge", bounded)
+    df = spark.createDataFrame([(k, t.decode()) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.n_removed for r in suffix_dedup.remove_repeats(df).collect()}
+    seen = set()
+    for k, t in enumerate(texts):
+        own = [t[i : i + 50] for i in range(len(t) - 49)]
+        gone = {i + d for i, x in enumerate(own) if x in seen for d in range(50)}
+        seen.update(own)
+        assert got[k] == len(gone)
+
+
 def test_longest_previous_matches_definition():
     rng = random.Random(1)
     for _ in range(50):
