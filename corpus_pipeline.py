@@ -29,10 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; characters cut in half go whole."""
-    cut = suffix_dedup.remove_repeats(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    whole = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
-    return cut.withColumn("text", whole).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = suffix_dedup.remove_repeats(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")], whole=True)
+    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -331,12 +331,12 @@ def repeated_spans(texts: DataFrame, groups: int) -> DataFrame:
     return compared.where(F.col("spans").isNotNull()).select("part", "spans").unionByName(judged)
 
 
-def remove_repeats(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(documents: DataFrame, keep: Sequence[str] = (), whole: bool = False) -> DataFrame:
     """Every document without the passages an earlier one holds: (doc_id, n_bytes, n_removed, n_spans, kept, *keep).
 
     ``doc_id`` must be unique and not null; smaller ids keep their text.
     ``kept`` is the remaining UTF-8 text as binary; a cut may fall inside a
-    character. A null text counts as empty, and texts under ``LENGTH`` bytes
+    character, unless ``whole`` asks to remove such characters entirely. A null text counts as empty, and texts under ``LENGTH`` bytes
     are never cut. Of the other columns, those named in ``keep`` stay.
     """
     shared_dir(documents.sparkSession)
@@ -353,8 +353,15 @@ def remove_repeats(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         for (doc, text), a, b in zip(_texts(table), first, last):
             kept, at = [], 0
             for s, n in zip(starts[a:b], sizes[a:b]):
+                end = s + n
+                if whole:
+                    # Bytes 10xxxxxx continue a character.
+                    while s > at and text[s] & 0xC0 == 0x80:
+                        s -= 1
+                    while end < len(text) and text[end] & 0xC0 == 0x80:
+                        end += 1
                 kept.append(text[at:s])
-                at = s + n
+                at = end
             left = b"".join([*kept, text[at:]]) if b > a else text
             out.append((doc, len(text), len(text) - len(left), b - a, left))
         kinds = {"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}

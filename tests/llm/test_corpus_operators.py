@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeward.llm import bpe, chat_trees, line_rules, mixing, quality_trees, sharding, simhash, suffix_dedup, toxicity, weighted_samples
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score string, part string"
@@ -66,6 +67,15 @@ def test_repeats_match_byte_by_byte_search(spark, docs):
     assert suffix_dedup.remove_repeats(empty(spark)).count() == 0
 
 
+def test_cuts_take_half_characters_and_nothing_else(spark):
+    # Made-up texts with a replacement character of their own; the letters around the passage share one of two bytes.
+    passage = " a passage of more than fifty bytes that both documents hold "
+    rows = [(1, f"first \u00e9{passage}\u0101 end", 0), (2, f"old \ufffd text\u0129{passage}\u0102, after", 0)]
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()}
+    assert got[1].text == rows[0][1]
+    assert (got[2].text, got[2].n_chars) == ("old \ufffd text, after", 17)
+
+
 def test_common_phrase_is_judged_in_many_groups(spark, monkeypatch):
     # Made-up texts: one phrase a byte too short to repeat by itself, with other letters around it each time.
     rng = random.Random(9)
