@@ -59,7 +59,7 @@ SPAN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 def pack(records: np.ndarray) -> bytes:
     """Records as bytes, equal places of all records together, which compresses well."""
-    return records.view(np.uint8).reshape(len(records), -1).T.tobytes()
+    return records.view(np.uint8).reshape(len(records), records.dtype.itemsize).T.tobytes()
 
 
 def unpack(blocks: list[bytes], kind: np.dtype) -> np.ndarray:
