@@ -20,15 +20,20 @@ import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-#: Distinct words remembered by one Python worker.
-REMEMBERED_WORDS = 600_000
+#: Memory for remembered words in one Python worker, and what a word takes beside its letters.
+REMEMBERED_BYTES = 96 << 20
+WORD_BYTES = 350
+#: Text encoded before its rows are handed on.
+OUTPUT_BYTES = 2 << 20
 
 
 def byte_letters() -> list[str]:
@@ -146,13 +151,20 @@ class _Remembered(dict):
 
     def __init__(self, tokenizer: WordTokenizer):
         self.tokenizer = tokenizer
+        self.size = 0
 
     def __missing__(self, word: str) -> tuple[str, str, int]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         ids = self.tokenizer.encode_word(word)
         numbers, tokens = zip(*[self.tokenizer.names[i] for i in ids]) if ids else ((), ())
-        self[word] = out = (" ".join(numbers), " ".join(tokens), len(ids))
+        out = (" ".join(numbers), " ".join(tokens), len(ids))
+        size = WORD_BYTES + len(word) + len(out[0]) + len(out[1])
+        if self.size + size > REMEMBERED_BYTES:
+            self.clear()
+            self.size = 0
+        # A word that would fill the memory by itself is encoded anew each time.
+        if size <= REMEMBERED_BYTES // 16:
+            self[word] = out
+            self.size += size
         return out
 
 
@@ -161,29 +173,39 @@ def with_tokens(documents: DataFrame, vocabulary: str, ids: bool = True) -> Data
 
     ``vocabulary`` is the content of a vocabulary file. ``ids`` (array of int)
     is left out when not wanted. Null texts count as empty and give no tokens.
-    One pass, no shuffle; memory per worker is bounded by the longest text
-    and ``REMEMBERED_WORDS``.
+    One pass, no shuffle; memory per worker is bounded by the longest text,
+    ``REMEMBERED_BYTES`` and ``OUTPUT_BYTES``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Remembered(WordTokenizer(vocabulary))
-        tokenizer, sha = known.tokenizer, hashlib.sha256
         for b in batches:
-            counts, coded, decoded, lists = [], [], [], []
-            for text in b.column("text"):
-                got = [x for w in tokenizer.words(text.as_py() or "") if (x := known[w])[2]]
-                words_ids, words_text, sizes = zip(*got) if got else ((), (), ())
-                numbers = " ".join(words_ids)
-                counts.append(sum(sizes))
-                coded.append(sha(numbers.encode()).hexdigest())
-                decoded.append(sha(" ".join(words_text).encode("utf-8")).hexdigest())
-                if ids:
-                    lists.append([int(x) for x in numbers.split()])
-            columns = [b.column("doc_id"), pa.array(counts, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+            size, start = 0, 0
+            for k, length in enumerate(pc.binary_length(b.column("text")).to_pylist()):
+                size += length or 0
+                if size >= OUTPUT_BYTES:
+                    yield encoded(b.slice(start, k + 1 - start), known)
+                    size, start = 0, k + 1
+            yield encoded(b.slice(start), known)
+
+    def encoded(b: pa.RecordBatch, known: _Remembered) -> pa.RecordBatch:
+        counts, coded, decoded, lists = [], [], [], []
+        for text in b.column("text"):
+            got = [x for w in known.tokenizer.words(text.as_py() or "") if (x := known[w])[2]]
+            words_ids, words_text, sizes = zip(*got) if got else ((), (), ())
+            numbers = " ".join(words_ids)
+            counts.append(sum(sizes))
+            coded.append(hashlib.sha256(numbers.encode()).hexdigest())
+            decoded.append(hashlib.sha256(" ".join(words_text).encode("utf-8")).hexdigest())
             if ids:
-                columns, names = [*columns, pa.array(lists, pa.list_(pa.int32()))], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+                lists.append(np.fromstring(numbers, np.int32, sep=" "))
+        columns = [b.column("doc_id"), pa.array(counts, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())]
+        names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+        if ids:
+            ends = np.cumsum([0, *counts]).astype(np.int32)
+            joined = np.concatenate([np.zeros(0, np.int32), *lists])
+            columns, names = [*columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(joined))], [*names, "ids"]
+        return pa.RecordBatch.from_arrays(columns, names)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * ids
     return documents.select("doc_id", "text").mapInArrow(run, schema)
