@@ -35,6 +35,8 @@ SAMPLE_ROWS = 4_000
 #: Every so many sampled texts one is left for the temperature.
 CALIBRATION = 5
 UNKNOWN = "und"
+#: Values of the hash that chooses the sample.
+HASHES = 1 << 40
 OTHER = regex.compile(r"[^\p{L}\p{M}]+")
 LETTER = regex.compile(r"\p{L}")
 
@@ -155,9 +157,14 @@ def train(documents: DataFrame, max_rows: int = SAMPLE_ROWS) -> LanguageModel:
     if not languages:
         return LanguageModel([], np.zeros(BUCKETS), np.zeros((BUCKETS, 0)), np.zeros(0))
     rarity = np.log((1 + sum(totals.values())) / (1 + document_frequencies(known.select("text")))) + 1
+    # Thinned out by hash first: the window sees little more than it keeps, however common a language is.
+    share = max(20, max_rows // len(languages))
+    limits = [(name, int(min(1.0, (1.5 * share + 20) / n) * HASHES)) for name, n in totals.items()]
+    limits = F.broadcast(documents.sparkSession.createDataFrame(limits, "lang string, _limit long"))
+    ids = known.select(F.col("doc_id").alias("_id"), "lang", F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)).alias("_hash"))
     order = Window.partitionBy("lang").orderBy("_hash", "_id")
-    ids = known.select(F.col("doc_id").alias("_id"), "lang", F.xxhash64("doc_id").alias("_hash"))
-    chosen = ids.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= max(20, max_rows // len(languages))).select("_id", "_place")
+    chosen = ids.join(limits, "lang").where("_hash < _limit").withColumn("_place", F.row_number().over(order))
+    chosen = chosen.where(F.col("_place") <= share).select("_id", "_place")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
