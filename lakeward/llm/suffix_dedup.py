@@ -46,7 +46,7 @@ PLACES = LENGTH - ANCHOR + 1
 GRAM = 5
 #: Text handled at once, and text whose records are packed together.
 PIECE_BYTES = 1 << 20
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 24 << 20
 #: Text per group of the shuffles.
 GROUP_BYTES = 16 << 20
 #: Differing segments of one anchor that are put in suffix order together; the strings of more are spread.
