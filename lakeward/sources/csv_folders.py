@@ -18,7 +18,7 @@ from lakeward.operators.joins import checked_broadcast
 BROADCAST_PATHS = 100_000
 
 
-def file_headers(spark: SparkSession, root: str, glob: str = "*.csv", sep: str = ",") -> DataFrame:
+def file_headers(spark: SparkSession, root: str | list[str], glob: str = "*.csv", sep: str = ",") -> DataFrame:
     """(path, names): the header names of every file below ``root`` that is not blank."""
     lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(root)
     lines = lines.select(
