@@ -7,21 +7,26 @@ the table folder) that is not registered yet: the folder is ADDED when every
 header name of its non-rejected CSV objects is a column of its table, else
 SKIPPED and examined again by the next crawl.
 
-Two forms: :func:`crawl_once` runs one crawl against a durable state table
-of registered folders and table columns (the operational job), and
-:func:`crawl_history` derives every crawl's outcome in one batch from the
+Added folders become partitions of their catalog table, each located where
+its typed records were written, so they show under the table's name without
+touching what is there already. A folder is recorded as registered only after
+that: a crawl that stops earlier examines it again.
+
+Two forms: :func:`crawl_once` runs one crawl, and :func:`catch_up` all crawls
+that were due, with every crawl's outcome derived in one batch from the
 change points of each folder's state, without a per-day loop.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.values import next_run_date
 from lakeward.operators.ordered import lag_within
-from lakeward.plans.catalog import target_objects
-from lakeward.session import read_table
+from lakeward.plans.catalog import ident, inferred_columns, setup_databases, sql_text, table_rows, target_objects
+from lakeward.session import new_work_path, read_table
 from lakeward.sinks.swap import exists
 from lakeward.sources import landed
 from lakeward.zones import CRAWL_RUN_HOUR
@@ -31,21 +36,33 @@ LAST_CRAWL = "2026-04-11"
 NEW_FOLDERS_ONLY = "CRAWL_NEW_FOLDERS_ONLY"
 ADDED = "ADDED"
 SKIPPED = "SKIPPED"
+#: Partitions added by one statement.
+STATEMENT_PARTITIONS = 500
 
 
-def scoped_versions(objects: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every CSV version in scope of a new-folders-only target, parsed, with its crawl date."""
-    t = targets.where(F.col("recrawl_behavior") == NEW_FOLDERS_ONLY)
-    scoped = target_objects(objects, t)
+def scheduled(objects: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every CSV version in scope of a new-folders-only target, with the date of the crawl that sees it first."""
+    scoped = target_objects(objects, targets.where(F.col("recrawl_behavior") == NEW_FOLDERS_ONLY))
     crawl = F.greatest(next_run_date(F.col("landed_at"), CRAWL_RUN_HOUR), F.lit(FIRST_CRAWL).cast("date"))
-    scoped = scoped.withColumn("crawl_date", crawl).where(F.col("crawl_date") <= F.lit(LAST_CRAWL).cast("date"))
-    parsed = landed.parse(scoped).drop("body")
+    return scoped.withColumn("crawl_date", crawl).where(F.col("crawl_date") <= F.lit(LAST_CRAWL).cast("date"))
+
+
+def scoped_versions(objects: DataFrame, targets: DataFrame) -> DataFrame:
+    """The versions of :func:`scheduled`, parsed, without their bodies."""
+    parsed = landed.parse(scheduled(objects, targets)).drop("body")
     return parsed.select(
         "database_name", "table_name", "table_folder", "bucket", "object_key", "object_id", "landed_at", "crawl_date",
         F.col("reject").isNotNull().alias("rejected"), "names", "levels", F.col("leaf").alias("folder"),
     )
 
 
+def current_versions(versions: DataFrame) -> DataFrame:
+    """(database_name, table_name, object_id) of the last of the given versions of every file."""
+    keys = ["database_name", "table_name", "bucket", "object_key"]
+    last = versions.groupBy(*keys).agg(F.max(F.struct("landed_at", "object_id")).alias("_v"))
+    return last.select("database_name", "table_name", F.col("_v.object_id").alias("object_id"))
+
+
 def table_columns(versions: DataFrame) -> DataFrame:
     """(database_name, table_name, column_name): headers seen by the crawl that creates each table."""
     created = versions.groupBy("database_name", "table_name").agg(F.min("crawl_date").alias("created"))
@@ -97,38 +114,108 @@ def crawl_history(objects: DataFrame, targets: DataFrame) -> DataFrame:
     return skipped.unionByName(added).select("crawl_date", "database_name", "table_name", "folder", "action")
 
 
+def definitions(objects: DataFrame, targets: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Catalog columns of every table, from what the crawl that creates it sees; not of tables in ``known``.
+
+    A table whose first files are all rejected has one row without a column.
+    """
+    files = scheduled(objects, targets)
+    keys = ["database_name", "table_name"]
+    created = files.groupBy(*keys).agg(F.min("crawl_date").alias("crawl_date"))
+    if known is not None:
+        created = created.join(known.select(*keys).distinct(), keys, "left_anti")
+    # One row per table.
+    created = F.broadcast(created)
+    first = files.join(current_versions(files.join(created, [*keys, "crawl_date"])), [*keys, "object_id"], "left_semi")
+    return created.select(*keys).join(inferred_columns(first), keys, "left")
+
+
+def add_folders(spark: SparkSession, objects: DataFrame, targets: DataFrame, added: DataFrame, columns: DataFrame, state: str) -> None:
+    """Show the records of added folders under their tables' names, then record the folders.
+
+    ``added`` has crawl_date, database_name, table_name and folder; ``columns``
+    the tables' :func:`definitions`. A folder shows its files as of its crawl.
+    Each table has its data and folder-level columns, and is partitioned by
+    ``folder``. A table without any recorded folder is created anew.
+    """
+    keys = ["database_name", "table_name"]
+    spec: dict[tuple, list[dict]] = {}
+    for r in columns.where("column_name is not null").orderBy(*keys, "ordinal").collect():
+        spec.setdefault((r.database_name, r.table_name), []).append(r.asDict())
+    # Folder names pass through the driver, as partitions are added by statement.
+    folders: dict[tuple, list[str]] = {}
+    for r in added.select(*keys, "folder").collect():
+        folders.setdefault((r.database_name, r.table_name), []).append(r.folder)
+    folders = {t: f for t, f in folders.items() if t in spec}
+    recorded = f"{state}/folders"
+    known = {tuple(r) for r in spark.read.parquet(recorded).select(*keys).distinct().collect()} if exists(spark, recorded) else set()
+    files = scheduled(objects, targets).withColumn("folder", F.col("leaf"))
+    seen = files.join(added.withColumnRenamed("crawl_date", "_added"), [*keys, "folder"]).where("crawl_date <= _added")
+    parsed = landed.parse(files.join(current_versions(seen), [*keys, "object_id"], "left_semi"))
+    records = landed.records(parsed, [*keys, "levels", "folder"]).where(~F.col("bad")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for (database, name), new in folders.items():
+            c = spec[database, name]
+            table, path = f"{ident(database)}.{ident(name)}", new_work_path(spark, f"crawled-{database}-{name}")
+            own = records.where((F.col("database_name") == database) & (F.col("table_name") == name))
+            rows = table_rows(own, c, keep=[F.md5("folder").alias("place")]).hint("rebalance", "place")
+            rows.write.partitionBy("place").parquet(path)
+            if (database, name) not in known:
+                fields = ", ".join(f"{ident(x['column_name'])} {x['data_type']}" for x in c)
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+                spark.sql(f"CREATE TABLE {table} ({fields}, folder string) USING parquet PARTITIONED BY (folder) LOCATION {sql_text(path)}")
+            places = {r.folder: r.place for r in spark.createDataFrame([(f,) for f in new], "folder string").withColumn("place", F.md5("folder")).collect()}
+            parts = [f"PARTITION (folder = {sql_text(f)}) LOCATION {sql_text(f'{path}/place={places[f]}')}" for f in new]
+            for k in range(0, len(parts), STATEMENT_PARTITIONS):
+                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(parts[k : k + STATEMENT_PARTITIONS])}")
+            spark.catalog.refreshTable(table)
+    finally:
+        records.unpersist()
+    added.select(*keys, "folder").write.mode("append").parquet(recorded)
+
+
+def catch_up(spark: SparkSession, objects: DataFrame, targets: DataFrame, state: str) -> DataFrame:
+    """Run all scheduled crawls against an empty ``state`` folder; every crawl's examined folders and actions."""
+    setup_databases(spark, targets.where(F.col("recrawl_behavior") == NEW_FOLDERS_ONLY))
+    crawl_history(objects, targets).write.parquet(f"{state}/history")
+    history = spark.read.parquet(f"{state}/history")
+    definitions(objects, targets).write.parquet(f"{state}/tables")
+    added = history.where(F.col("action") == ADDED).drop("action")
+    add_folders(spark, objects, targets, added, spark.read.parquet(f"{state}/tables"), state)
+    return history
+
+
 def crawl_new_folders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All daily new-folder crawls from the first through the last scheduled day."""
-    return crawl_history(landed.load(spark, tables_dir), read_table(spark, tables_dir, "crawl_targets"))
+    objects, targets = landed.load(spark, tables_dir), read_table(spark, tables_dir, "crawl_targets")
+    return catch_up(spark, objects, targets, new_work_path(spark, "crawl-state"))
 
 
 def crawl_once(spark: SparkSession, objects: DataFrame, targets: DataFrame, state: str, crawl_date: str) -> DataFrame:
     """Run one crawl against the state folder; return its examined folders and actions.
 
     ``state`` holds ``tables`` (columns fixed at creation) and ``folders``
-    (registered folders). A folder is recorded only after it is ADDED, and a
-    table's columns are written once, when it is first seen.
+    (registered folders). A folder is recorded only after its records are
+    readable, and a table's columns are written once, when it is first seen.
     """
     day = F.lit(crawl_date).cast("date")
-    versions = scoped_versions(objects, targets).where(F.col("crawl_date") <= day)
-    current = versions.groupBy("bucket", "object_key").agg(F.max(F.struct("landed_at", "object_id")).alias("_v")).select(
-        F.col("_v.object_id").alias("object_id")
-    )
-    seen = versions.join(current, "object_id")
+    setup_databases(spark, targets.where(F.col("recrawl_behavior") == NEW_FOLDERS_ONLY))
+    visible = objects.where(F.greatest(next_run_date(F.col("landed_at"), CRAWL_RUN_HOUR), F.lit(FIRST_CRAWL).cast("date")) <= day)
+    versions = scoped_versions(visible, targets)
+    seen = versions.join(current_versions(versions), ["database_name", "table_name", "object_id"], "left_semi")
     tables_path, folders_path = f"{state}/tables", f"{state}/folders"
-    known_tables = spark.read.parquet(tables_path) if exists(spark, tables_path) else None
-    new_cols = table_columns(seen)
-    if known_tables is not None:
-        new_cols = new_cols.join(known_tables.select("database_name", "table_name").distinct(), ["database_name", "table_name"], "left_anti")
-    new_cols.checkpoint().write.mode("append").parquet(tables_path)
+    known = spark.read.parquet(tables_path) if exists(spark, tables_path) else None
+    definitions(visible, targets, known).checkpoint().write.mode("append").parquet(tables_path)
     columns = spark.read.parquet(tables_path)
-    fit = with_fit(seen, columns)
+    fit = with_fit(seen, columns.where("not is_partition").select("database_name", "table_name", "column_name"))
     per_folder = fit.groupBy("database_name", "table_name", "folder").agg(F.max(F.col("misfit").cast("int")).alias("bad"))
     if exists(spark, folders_path):
-        per_folder = per_folder.join(spark.read.parquet(folders_path), ["database_name", "folder"], "left_anti")
+        per_folder = per_folder.join(spark.read.parquet(folders_path), ["database_name", "table_name", "folder"], "left_anti")
     result = per_folder.select(
         day.alias("crawl_date"), "database_name", "table_name", "folder",
         F.when(F.col("bad") == 0, F.lit(ADDED)).otherwise(F.lit(SKIPPED)).alias("action"),
     ).checkpoint()
-    result.where(F.col("action") == ADDED).select("database_name", "folder").write.mode("append").parquet(folders_path)
+    added = result.where(F.col("action") == ADDED).drop("action")
+    if not added.isEmpty():
+        add_folders(spark, visible, targets, added, columns, state)
     return result
