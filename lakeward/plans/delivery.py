@@ -18,6 +18,7 @@ from lakeward.sinks import snapshots
 from lakeward.sinks.writers import check_format, read_back, write_csv, write_table
 from lakeward.sources import landed
 from lakeward.sources.csv_folders import read_csv_folder
+from lakeward.sources.large_csv import read_large_csv
 from lakeward.zones import CUSTOMER_COLUMNS
 
 DEFAULT_PARTITION_DATE = "2026-03-02"
@@ -91,6 +92,11 @@ def convert_folder(
     write_table(rows.select(*columns) if columns else rows, dst, fmt)
 
 
+def import_large_file(spark: SparkSession, src: str, dst: str, sep: str = ",") -> None:
+    """Write the records of one CSV file, however large, as Parquet with their place in the file."""
+    write_table(read_large_csv(spark, src, sep), dst)
+
+
 def csv_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated rows landed as CSV and read back unchanged."""
     path = new_work_path(spark, "csv-sink")
