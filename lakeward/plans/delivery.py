@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.values import first_folder, strict_boolean, strict_date, utc_date
@@ -200,13 +200,18 @@ def recurate_day(spark: SparkSession, objects: DataFrame, curated_root: str, day
     day_objects = landed.raw_zone(objects).where(F.col("object_key").startswith(prefix))
     recs = landed.tree_customer_records(day_objects)
     rows = distinct_records(recs).withColumn("day", F.lit(day).cast("date"))
+    written = Observation()
     (
-        rows.write.mode("overwrite")
+        rows.observe(written, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy("day")
         .parquet(curated_root)
     )
+    if not written.get["rows"]:
+        # A partitioned write without rows touches no partition, but this day's earlier rows are void.
+        rows.drop("day").write.mode("overwrite").parquet(f"{curated_root}/day={day}")
     return rows.schema
 
 

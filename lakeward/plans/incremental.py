@@ -80,7 +80,7 @@ def curate_incremental(
     runs = parsed.select("run_date").distinct().count()
     if runs:
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "run_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "snappy")
             .partitionBy("run_date")
@@ -89,6 +89,7 @@ def curate_incremental(
         if quarantine_path:
             (
                 quarantine_rows(parsed, ["run_date", "object_id", "object_key"])
+                .hint("rebalance", "run_date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("run_date")

@@ -30,8 +30,14 @@ def write_table(
     compression: str = "snappy",
     partition_keys: Sequence[str] = (),
 ) -> None:
-    """Write a table as Parquet or ORC."""
+    """Write a table as Parquet or ORC.
+
+    Rows of one partition are brought together first: small partitions get one
+    file, large ones as many as their size asks for.
+    """
     fmt = check_format(fmt)
+    if partition_keys:
+        df = df.hint("rebalance", *partition_keys)
     w = df.write.mode(mode).format(fmt).option("compression", compression)
     if partition_keys:
         w = w.partitionBy(*partition_keys)

@@ -31,9 +31,14 @@ def file_headers(spark: SparkSession, root: str | list[str], glob: str = "*.csv"
     return first.select("path", F.transform(csvtext.split_fields(F.col("header"), sep), lambda n: F.lower(F.trim(n))).alias("names"))
 
 
-def read_csv_folder(spark: SparkSession, root: str, glob: str = "*.csv", sep: str = ",", quoted_breaks: bool = True) -> DataFrame:
+def read_csv_folder(
+    spark: SparkSession, root: str | list[str], glob: str = "*.csv", sep: str = ",", quoted_breaks: bool = True, path_column: str | None = None
+) -> DataFrame:
     """Every record below ``root`` at any depth: all header columns as text, empty fields null.
 
+    ``root`` may also be a list of folders or files. ``path_column`` names a
+    further column for the path of each record's file.
+
     With ``quoted_breaks`` quoted fields may hold line breaks, and each file is
     streamed by one task. Without it Spark splits large files over many tasks.
     Raises ValueError if no file has a header.
@@ -63,6 +68,7 @@ def read_csv_folder(spark: SparkSession, root: str, glob: str = "*.csv", sep: st
         unusual, _ = checked_broadcast(headers.where(F.col("names") != usual), BROADCAST_PATHS)
         rows = rows.join(unusual, "path", "left")
         names = F.coalesce("names", usual)
+    own = [F.col("path").alias(path_column)] if path_column else []
     return rows.select(
-        *[F.nullif(F.get("_values", F.array_position(names, F.lit(c)) - 1), F.lit("")).alias(c) for c in columns]
+        *own, *[F.nullif(F.get("_values", F.array_position(names, F.lit(c)) - 1), F.lit("")).alias(c) for c in columns]
     )
