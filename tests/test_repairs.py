@@ -23,10 +23,11 @@ def test_a_day_landing_in_two_parts_gives_the_rows_of_one(spark, sf001):
 
 def test_partitioned_tables_are_readable_through_the_catalog(spark, sf001):
     objects, targets = landed.load(spark, sf001), read_table(spark, sf001, "crawl_targets")
+    rows = catalog.scoped_records(catalog.target_objects(catalog.landed.tree(objects), targets))
     columns = catalog.crawl(objects, targets).cache()
     db, table = columns.where("is_partition and table_name = 'uploads'").select("database_name", "table_name").first()
     catalog.setup_databases(spark, targets)
-    catalog.register(spark, objects, targets, columns, only={(db, table)})
+    catalog.register(spark, rows, columns.where((F.col("database_name") == db) & (F.col("table_name") == table)))
     path = spark.sql(f"DESCRIBE EXTENDED `{db}`.`{table}`").where("col_name = 'Location'").first()["data_type"]
     rows = spark.table(f"`{db}`.`{table}`")
     assert rows.count() == spark.read.parquet(path).count() > 0
