@@ -30,7 +30,7 @@ from lakeward.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Memory for remembered words in one Python worker, and what a word takes beside its letters.
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 160 << 20
 WORD_BYTES = 350
 #: Text encoded before its rows are handed on.
 OUTPUT_BYTES = 2 << 20
