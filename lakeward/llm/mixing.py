@@ -4,11 +4,11 @@ A document can belong to several domains, and some have no label. A naive
 Bayes model over the frequent words of each domain, learned from the labelled documents, gives
 each document a probability per domain. Then every document gets a rate, how
 often it should be read, such that the expected tokens per domain meet their
-targets. A document's rate is the mean of its domains' factors, weighted by
-membership. Projected gradient steps on the squared misses fit the factors and
-keep them from turning negative. All that a step needs of the corpus is how
-many tokens each two domains share, which one distributed sum gives, so the
-number of steps costs no further pass. All of it is SQL functions.
+targets. Projected gradient steps on the squared misses fit the rates: each step
+sums the domains' tokens at the present rates over all documents, moves every
+rate against the misses of its document's domains, and keeps it from falling
+below its least value. The memberships are stored once, so a step reads a few
+numbers per document. All of it is SQL functions.
 """
 
 from __future__ import annotations
@@ -28,11 +28,13 @@ VOCABULARY = 400
 SPACE = r"[\x20\x09-\x0D]+"
 #: Targets are the domains' own shares to this power: small domains gain, large ones stay in front.
 FLATTEN = 0.7
-#: Every document is read at least this often.
+#: Documents of wanted domains are read at least this often.
 LEAST_RATE = 1.0
-#: Gradient steps end when no factor moves by more than this, or after so many steps.
-TOLERANCE = 1e-9
-STEPS = 10_000
+#: Steps end when no domain misses its target by more than this share, when they stop gaining, or after so many.
+TOLERANCE = 1e-4
+STEPS = 60
+#: Rates are stored after so many steps, which bounds the expression that computes them.
+STORED = 10
 
 
 @dataclass
@@ -99,45 +101,52 @@ def memberships(documents: DataFrame, model: DomainModel) -> DataFrame:
     return raised.select("doc_id", "n_tokens", *[(F.col(p) / _add([F.col(q) for q in names])).alias(p) for p in names])
 
 
-def fit_rates(members: DataFrame, domains: int, targets: list[float] | None = None, least: float = LEAST_RATE) -> Column:
-    """Rate of a row of ``members``, so that expected tokens per domain are in proportion to ``targets``.
+def fit_rates(members: DataFrame, domains: int, targets: list[float] | None = None, least: float = LEAST_RATE) -> DataFrame:
+    """``members`` with a ``rate``, so that expected tokens per domain are in proportion to ``targets``.
 
     Without targets, domains get their own token shares to the power
-    ``FLATTEN``. The total is the smallest for which no document falls below
-    ``least``; this bound wins where it contradicts a target, such as zero.
+    ``FLATTEN``. A rate is never below ``least`` times the document's membership
+    in domains whose target is not zero. The total is ``least`` times the
+    smallest one for which no wanted domain shrinks, or the present total if
+    ``least`` is 0. Targets that no rates can meet are approached as far as
+    ``STEPS`` steps lead.
     """
     names = [f"p{k}" for k in range(domains)]
-    each = range(domains)
-    # shared[j][k]: tokens that domain j gains when domain k is read once more. One pass over the documents.
-    sums = members.agg(*[F.sum(F.col("n_tokens") * F.col(names[j]) * F.col(names[k])) for j in each for k in each]).first()
-    shared = [[sums[j * domains + k] or 0.0 for k in each] for j in each]
-    now = [sum(row) for row in shared]
-    total = sum(now)
-    if not total:
-        return F.lit(least)
-    weights = targets or [(x / total) ** FLATTEN for x in now]
-    goal = [w * total / sum(weights) for w in weights]
-    # Domains of less than a token cannot meet a target and stay as they are.
-    real = [k for k in each if now[k] >= 1]
-    factor = [1.0] * domains
-    for _ in range(STEPS):
-        miss = [(sum(x * f for x, f in zip(shared[j], factor)) - goal[j]) / max(now[j], 1.0) for j in each]
-        slope = {k: sum(shared[j][k] * miss[j] for j in real) / now[k] for k in real}
-        moved = [max(0.0, factor[k] - slope[k]) if k in slope else factor[k] for k in each]
-        change = max((abs(x - y) for x, y in zip(moved, factor)), default=0.0)
-        factor = moved
-        if change <= TOLERANCE:
+
+    def tokens(rated: DataFrame) -> list[float]:
+        return [x or 0.0 for x in rated.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * F.col(p)) for p in names]).first()]
+
+    rated = members.withColumn("rate", F.lit(1.0))
+    now = tokens(rated)
+    weights = targets or [x**FLATTEN for x in now]
+    # Domains of less than a token cannot meet a target and are left as they are.
+    real = [k for k in range(domains) if now[k] >= 1]
+    wanted = [k for k in real if weights[k] > 0]
+    if not wanted:
+        return rated
+    unit = least * max(now[k] / weights[k] for k in wanted) if least else sum(now) / sum(weights[k] for k in wanted)
+    unwanted = [F.col(names[k]) for k in range(domains) if not weights[k]]
+    floor = F.greatest(F.lit(0.0), F.lit(least) * (F.lit(1.0) - _add(unwanted))) if unwanted else F.lit(float(least))
+    held, before = now, math.inf
+    for step in range(STEPS):
+        miss = {k: (held[k] - unit * weights[k]) / now[k] for k in real}
+        loss = sum(now[k] * m * m for k, m in miss.items())
+        if loss > before * (1 - TOLERANCE) or all(abs(m) <= TOLERANCE * max(1.0, unit * weights[k] / now[k]) for k, m in miss.items()):
             break
-    scale = least / min((factor[k] for k in real if weights[k] > 0 and factor[k] > 0), default=1.0)
-    return F.greatest(F.lit(least), _add([F.col(p) * (f * scale) for p, f in zip(names, factor)]))
+        before = loss
+        rated = rated.withColumn("rate", F.greatest(floor, F.col("rate") - _add([F.col(names[k]) * F.lit(m) for k, m in miss.items()])))
+        if step % STORED == STORED - 1:
+            rated = rated.checkpoint()
+        held = tokens(rated)
+    return rated
 
 
-def mix(documents: DataFrame, domain: str, targets: list[float] | None = None) -> DataFrame:
+def mix(documents: DataFrame, domain: str, targets: list[float] | None = None, least: float = LEAST_RATE) -> DataFrame:
     """How often to read each document: (doc_id, n_tokens, domains, rate, copies).
 
     ``doc_id`` must be unique. ``domains`` maps every value of the column
     ``domain`` to the document's membership, ``targets`` follow the sorted
-    values. ``copies`` rounds the rate up or down by a hash of the id, so that
+    values, and ``least`` bounds the rates as in ``fit_rates``. ``copies`` rounds the rate up or down by a hash of the id, so that
     its mean is the rate. Without any labelled document all rates are 1.
     """
     shared_dir(documents.sparkSession)
@@ -146,10 +155,10 @@ def mix(documents: DataFrame, domain: str, targets: list[float] | None = None) -
         return one.select("*", F.create_map().cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     model = train(documents, domain)
     members = memberships(documents, model).checkpoint()
-    rate = fit_rates(members, len(model.domains), targets)
+    fitted = fit_rates(members, len(model.domains), targets, least)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     pairs = [x for k, d in enumerate(model.domains) for x in (F.lit(d), F.col(f"p{k}"))]
-    rated = members.select("doc_id", "n_tokens", F.create_map(*pairs).alias("domains"), rate.alias("rate"))
+    rated = fitted.select("doc_id", "n_tokens", F.create_map(*pairs).alias("domains"), "rate")
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 

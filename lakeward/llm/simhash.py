@@ -70,20 +70,28 @@ def close_pairs(prints: np.ndarray) -> np.ndarray:
     n = len(prints)
     bits = np.unpackbits(prints.astype(">u8").view(np.uint8).reshape(n, 8), axis=1).astype(bool)
     planes = np.ascontiguousarray(np.packbits(np.pad(bits, ((0, -n % 64), (0, 0))).T, axis=1)).view(np.uint64)
+    full, width = np.uint64(2**64 - 1), PACKED // 64
     close = np.zeros((n, planes.shape[1]), np.uint64)
     for at in range(0, n, PACKED):
         own = bits[at : at + PACKED]
-        ones, twos, over = (np.zeros((len(own), planes.shape[1]), np.uint64) for _ in range(3))
-        for k in range(64):
-            differ = planes[k] ^ np.where(own[:, k], np.uint64(2**64 - 1), np.uint64(0))[:, None]
-            over |= differ & twos
-            twos |= differ & ones
-            ones ^= differ
-            ones &= ~twos
-            # Counts of three or more are final; stop once nobody is within reach.
-            if k % 16 == 15 and (over == np.uint64(2**64 - 1)).all():
-                break
-        close[at : at + PACKED] = ~over
+        masks = np.where(own.T, full, np.uint64(0))[:, :, None]
+        for left in range(0, planes.shape[1], width):
+            block = planes[:, left : left + width]
+            # A fingerprint's distance from itself, and from the padding, must not keep a block going.
+            columns = np.arange(64 * left, 64 * (left + block.shape[1]))
+            idle = (columns == np.arange(at, at + len(own))[:, None]) | (columns >= n)
+            idle = np.packbits(idle, axis=1).view(np.uint64)
+            over, ones, twos = idle.copy(), np.zeros_like(idle), np.zeros_like(idle)
+            for k in range(64):
+                differ = block[k] ^ masks[k]
+                over |= differ & twos
+                twos |= differ & ones
+                ones ^= differ
+                ones &= ~twos
+                # Counts of three or more are final; give the block up once nobody is within reach.
+                if k % 8 == 7 and (over == full).all():
+                    break
+            close[at : at + PACKED, left : left + width] = ~over | idle
     return np.unpackbits(close.view(np.uint8), axis=1)[:, :n].astype(bool)
 
 

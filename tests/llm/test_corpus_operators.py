@@ -153,6 +153,24 @@ def test_dense_fingerprint_groups_are_linked_in_full(spark, monkeypatch):
     assert groups(links) == groups(close)
 
 
+def test_bit_slices_find_exactly_the_close_pairs():
+    rng = random.Random(12)
+    far = [rng.getrandbits(64) for _ in range(700)]
+    values = np.array([*far, *[v ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for v in far[:9]], *[v ^ 7 for v in far[-9:]]], np.uint64)
+    apart = np.bitwise_count(values[:, None] ^ values)
+    assert (simhash.close_pairs(values) == (apart <= 2)).all()
+
+
+def test_fingerprints_match_their_definition(docs):
+    import xxhash
+
+    for _, text in rows_of(docs):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        parts = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in parts]
+        assert simhash.fingerprint(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_line_rules_counts(spark, docs):
     got = {r.doc_id: r for r in line_rules.clean(docs).collect()}
     for doc_id, text in rows_of(docs):
@@ -269,6 +287,23 @@ def test_samples_weigh_a_dominant_word_in_full(spark):
     assert np.mean(got) == pytest.approx(53 / 103, abs=0.04)
 
 
+def test_fractional_weights_collide_as_often_as_they_agree(spark):
+    """Made-up weighted sets, the second of each pair with other weights for the same terms."""
+    rng = random.Random(13)
+    rows, want = [], []
+    for k in range(50):
+        a, b = ([rng.uniform(0.01, 3) for _ in range(20)] for _ in range(2))
+        want.append(sum(map(min, a, b)) / sum(map(max, a, b)))
+        rows += [(k, side, 1000 * k + t, w, sum(ws)) for side, ws in enumerate((a, b)) for t, w in enumerate(ws)]
+    drawn = weighted_samples.samples_of_weights(spark.createDataFrame(rows, "k long, side int, term long, weight double, total double"), ["k", "side"])
+    held = {(r.k, r.side): set(r.samples) for r in drawn.collect()}
+    got = [len(held[k, 0] & held[k, 1]) / weighted_samples.SAMPLES for k in range(50)]
+    assert np.mean(got) == pytest.approx(np.mean(want), abs=0.035)
+    nothing = spark.createDataFrame([(1, 0, None, 1.0, 1.0), (2, 0, 5, 0.0, 0.0)], "k long, side int, term long, weight double, total double")
+    assert [r.samples for r in weighted_samples.samples_of_weights(nothing, ["k"]).collect()] == [[], []]
+    assert weighted_samples.samples(empty(spark), ["doc_id"]).count() == 0
+
+
 def test_rates_meet_domain_targets(spark):
     # Made-up corpus of two languages, a fifth of it unlabelled.
     rows = [(k, ("the cat and dog " if k % 4 else "der hund und katze ") * 5, None if k % 5 == 0 else ("en" if k % 4 else "de"), k) for k in range(400)]
@@ -281,6 +316,36 @@ def test_rates_meet_domain_targets(spark):
     assert mixing.mix(df.limit(0), "lang").count() == 0
 
 
+def test_unwanted_domains_go_and_the_others_stay(spark):
+    # Made-up corpus of two languages; German is not wanted.
+    rows = [(k, ("the cat and dog " if k % 4 else "der hund und katze ") * 5, "en" if k % 4 else "de") for k in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = mixing.mix(df, "lang", targets=[0.0, 1.0]).collect()
+    assert all((r.copies == 0) == (r.doc_id % 4 == 0) for r in got)
+
+
+@pytest.mark.parametrize(("least", "targets"), [(0.0, [0.4, 0.6]), (0.5, [0.6, 0.4])])
+def test_rates_reach_the_least_squares_of_overlapping_domains(spark, least, targets):
+    """Made-up memberships: every document belongs to both domains in part."""
+    rng = np.random.default_rng(4)
+    share = rng.uniform(0.2, 1, 60)
+    tokens = rng.integers(5, 50, 60)
+    p = np.stack([share, 1 - share], 1)
+    rows = [(k, int(n), float(a), float(b)) for k, (n, (a, b)) in enumerate(zip(tokens, p))]
+    df = spark.createDataFrame(rows, "doc_id long, n_tokens long, p0 double, p1 double")
+    got = np.array([r.rate for r in mixing.fit_rates(df, 2, targets, least).orderBy("doc_id").collect()])
+    now = tokens @ p
+    goal = np.array(targets) * (least * max(now / targets) if least else now.sum())
+
+    def loss(rate):
+        return (((tokens * rate) @ p - goal) ** 2 / now).sum()
+
+    best = np.ones(60)
+    for _ in range(50_000):
+        best = np.maximum(least, best - p @ (((tokens * best) @ p - goal) / now))
+    assert got.min() >= least and loss(got) <= loss(best) + 1e-3 * now.sum() < loss(np.ones(60))
+
+
 def test_rare_domains_are_known_and_claim_no_others(spark):
     # Made-up words: 3,000 documents in a large language with 600 common words, 4 in a small one with its own.
     rng = random.Random(6)
