@@ -30,8 +30,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 FLATTEN = 0.7
 #: Documents of wanted domains are read at least this often.
 LEAST_RATE = 1.0
-#: Steps end when no domain misses its target by more than this share, when they stop gaining, or after so many.
-TOLERANCE = 1e-4
+#: Steps end when no domain misses its target by more than this share, when one lowers the squared misses by less than the gain, or after so many.
+TOLERANCE = 1e-3
+LEAST_GAIN = 0.02
 STEPS = 60
 #: Rates are stored after so many steps, which bounds the expression that computes them.
 STORED = 10
@@ -131,7 +132,7 @@ def fit_rates(members: DataFrame, domains: int, targets: list[float] | None = No
     for step in range(STEPS):
         miss = {k: (held[k] - unit * weights[k]) / now[k] for k in real}
         loss = sum(now[k] * m * m for k, m in miss.items())
-        if loss > before * (1 - TOLERANCE) or all(abs(m) <= TOLERANCE * max(1.0, unit * weights[k] / now[k]) for k, m in miss.items()):
+        if loss > before * (1 - LEAST_GAIN) or all(abs(m) <= TOLERANCE * max(1.0, unit * weights[k] / now[k]) for k, m in miss.items()):
             break
         before = loss
         rated = rated.withColumn("rate", F.greatest(floor, F.col("rate") - _add([F.col(names[k]) * F.lit(m) for k, m in miss.items()])))

@@ -294,7 +294,7 @@ def test_fractional_weights_collide_as_often_as_they_agree(spark):
     for k in range(50):
         a, b = ([rng.uniform(0.01, 3) for _ in range(20)] for _ in range(2))
         want.append(sum(map(min, a, b)) / sum(map(max, a, b)))
-        rows += [(k, side, 1000 * k + t, w, sum(ws)) for side, ws in enumerate((a, b)) for t, w in enumerate(ws)]
+        rows += [(k, side, 1000 * k + hash((k, t)), w, sum(ws)) for side, ws in enumerate((a, b)) for t, w in enumerate(ws)]
     drawn = weighted_samples.samples_of_weights(spark.createDataFrame(rows, "k long, side int, term long, weight double, total double"), ["k", "side"])
     held = {(r.k, r.side): set(r.samples) for r in drawn.collect()}
     got = [len(held[k, 0] & held[k, 1]) / weighted_samples.SAMPLES for k in range(50)]
