@@ -126,7 +126,7 @@ def fit_rates(members: DataFrame, domains: int, targets: list[float] | None = No
     if not wanted:
         return rated
     unit = least * max(now[k] / weights[k] for k in wanted) if least else sum(now) / sum(weights[k] for k in wanted)
-    unwanted = [F.col(names[k]) for k in range(domains) if not weights[k]]
+    unwanted = [F.col(names[k]) for k in range(domains) if targets and not targets[k]]
     floor = F.greatest(F.lit(0.0), F.lit(least) * (F.lit(1.0) - _add(unwanted))) if unwanted else F.lit(float(least))
     held, before = now, math.inf
     for step in range(STEPS):

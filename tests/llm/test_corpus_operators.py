@@ -346,6 +346,13 @@ def test_rates_reach_the_least_squares_of_overlapping_domains(spark, least, targ
     assert got.min() >= least and loss(got) <= loss(best) + 1e-3 * now.sum() < loss(np.ones(60))
 
 
+def test_domains_of_blank_texts_drop_nothing(spark):
+    # Made-up corpus in which all texts of one language are blank.
+    rows = [(k, "the cat and dog" if k % 3 else " ", "en" if k % 3 else "xx") for k in range(30)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "lang").collect()
+    assert len(got) == 30 and min(r.copies for r in got) == 1
+
+
 def test_rare_domains_are_known_and_claim_no_others(spark):
     # Made-up words: 3,000 documents in a large language with 600 common words, 4 in a small one with its own.
     rng = random.Random(6)
