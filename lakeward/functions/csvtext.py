@@ -62,6 +62,11 @@ def split_records(text: Column, sep: str) -> Column:
     return F.filter(recs, lambda r: r != F.lit(""))
 
 
+def split_lines(text: Column, sep: str) -> Column:
+    """Array of raw records, each with the line break that ends it, and blank lines; joined they are the text."""
+    return F.regexp_extract_all(text, F.lit(record_pattern(sep) + r"(?:\r\n|[\r\n])?+"), 0)
+
+
 def unquote(raw: Column) -> Column:
     """Value of one raw field: quotes removed, ``""`` made one quote, empty as null."""
     inner = F.regexp_extract(raw, '^"([^"]*+(?:""[^"]*+)*+)', 1)
