@@ -7,8 +7,8 @@ many tasks; each slice is processed on its own and the value that crosses a
 slice boundary is carried in from a small per-slice summary.
 
 The number of slices follows the number of rows. Slice boundaries come from a
-random sample of about ``SAMPLE_PER_SLICE`` rows per slice, whatever the number
-of input partitions, and a row's slice is a pure function of its (key, order)
+random sample of about ``SAMPLE_PER_SLICE`` rows per slice, ``MAX_SAMPLE`` at most,
+whatever the number of input partitions, and a row's slice is a pure function of its (key, order)
 values: every branch of the plan, and every retry after a lost executor,
 assigns it the same slice.
 """
@@ -17,44 +17,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeward.session import shared_dir
+
 SAMPLE_PER_SLICE = 32
+#: The whole sample is sorted in one task.
+MAX_SAMPLE = 1_000_000
 SAMPLE_SEED = 20260101
 ROWS_PER_SLICE = 1_000_000
 
 
 def with_slices(df: DataFrame, cols: Sequence[str], num_slices: int | None = None) -> DataFrame:
-    """Add ``_slice``: the index of the contiguous range of ``cols`` order holding each row."""
+    """Add ``_slice``: the index of the contiguous range of ``cols`` order holding each row.
+
+    The boundaries are one stored array. A binary search finds a row's place in
+    it, so the plan stays the same however many slices there are.
+    """
+    spark = df.sparkSession
     rows = df.count()
-    n = num_slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_SLICE))
-    names = [f"s{i}" for i in range(len(cols))]
-    row = F.struct(*[F.col(c).alias(a) for c, a in zip(cols, names)])
-    if n <= 1:
+    n = num_slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_SLICE))
+    if n <= 1 or not rows:
         return df.withColumn("_slice", F.lit(0))
+    row = F.struct(*[F.col(c).alias(f"s{i}") for i, c in enumerate(cols)])
     keys = df.select(row.alias("_s"))
-    if rows > SAMPLE_PER_SLICE * n:
-        keys = keys.sample(SAMPLE_PER_SLICE * n / rows, SAMPLE_SEED)
-    sample = keys.orderBy("_s").collect()
-    bounds = []
-    for i in range(1, n):
-        if not sample:
-            break
-        b = sample[i * len(sample) // n]["_s"]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    types = [df.schema[c].dataType for c in cols]
-    lits = [F.struct(*[F.lit(v).cast(t).alias(a) for v, t, a in zip(b, types, names)]) for b in bounds]
-
-    def node(lo: int, hi: int) -> Column:
-        # Rows reaching here are at or above bound lo-1 and below bound hi.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row >= lits[mid], node(mid + 1, hi)).otherwise(node(lo, mid))
-
-    return df.withColumn("_slice", node(0, len(lits)))
+    wanted = min(SAMPLE_PER_SLICE * n, MAX_SAMPLE)
+    if rows > wanted:
+        keys = keys.sample(wanted / rows, SAMPLE_SEED)
+    shared_dir(spark)
+    sample = keys.agg(F.sort_array(F.collect_list("_s")).alias("_a")).checkpoint()
+    cuts = F.transform(F.sequence(F.lit(1), F.lit(n - 1)), lambda i: F.get("_a", F.floor(i.cast("long") * F.size("_a") / n).cast("int")))
+    bounds = sample.select(F.array_distinct(F.filter(cuts, lambda b: b.isNotNull())).alias("_b")).checkpoint()
+    # The slice is the number of boundaries at or below the row, found from the largest power of two down.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(n.bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(row >= F.get("_bounds", at + step - 1), step).otherwise(0))
+    return df.withColumn("_bounds", bounds.scalar()).withColumn("_slice", found).drop("_bounds")
 
 
 def lag_within(

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeward.operators import ordered
 from lakeward.operators.asof import asof_latest
 from lakeward.operators.components import components, star_edges
 from lakeward.operators.ordered import lag_within, last_non_null_within
@@ -101,3 +102,17 @@ def test_retry_chains_follow_links_to_the_root(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "job_requests.parquet"))
     got = {r.root_id: (r.attempts, r.last_request_id) for r in jobs.job_retry_chains(spark, str(tmp_path)).collect()}
     assert got == {1: (40, 40), 100: (1, 100), 101: (1, 101)}
+
+
+def test_slices_are_ranges_whatever_their_number(spark):
+    rows = [(None if k % 50 == 0 else f"k{k % 7}", k) for k in range(3000)]
+    df = spark.createDataFrame(rows, "key string, n int")
+    plans = set()
+    for slices in (2, 7, 64, 1000):
+        sliced = ordered.with_slices(df, ["key", "n"], slices)
+        plans.add(len(sliced._jdf.queryExecution().optimizedPlan().toString()) // 1000)
+        got = [r._slice for r in sorted(sliced.collect(), key=lambda r: (r.key is not None, r.key or "", r.n))]
+        assert got == sorted(got) and set(got) == set(range(slices))
+        assert max(got.count(s) for s in set(got)) <= 3 * len(rows) / slices + 3
+    assert len(plans) == 1
+    assert ordered.with_slices(df.limit(0), ["key", "n"], 7).isEmpty()
