@@ -29,12 +29,12 @@ MULTIPART = "ObjectCreated:CompleteMultipartUpload"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Files named ``<name>*.parquet`` in a folder, read as a stream (new files are new input)."""
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """A table read as a stream: files ``<name>*.parquet`` and the files in folders of such names (new files are new input)."""
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    r = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder)
+    return r.parquet(path)
 
 
 def run(df: DataFrame, checkpoint: str, handler) -> None:

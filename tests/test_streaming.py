@@ -102,3 +102,19 @@ def test_event_counts_over_batches_count_each_event_once(spark, sf01, tmp_path):
         F.count_if(F.col("event_name") == jobs.MULTIPART).alias("multipart"),
     )
     assert got == Counter(tuple(r) for r in exp.collect())
+
+
+def in_folders(spark, tables, tmp_path, *names):
+    """A copy of some tables in which each is a folder of several files."""
+    for name in names:
+        spark.read.parquet(f"{tables}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def same_rows(a, b):
+    return Counter(map(tuple, a.collect())) == Counter(map(tuple, b.select(a.columns).collect()))
+
+
+def test_customer_upsert_of_a_table_in_a_folder(spark, sf001, tmp_path):
+    tables = in_folders(spark, sf001, tmp_path, "landed_objects")
+    assert same_rows(jobs.streaming_customer_upsert(spark, tables), customers.customer_latest_upsert(spark, sf001))
