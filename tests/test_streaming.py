@@ -118,3 +118,8 @@ def same_rows(a, b):
 def test_customer_upsert_of_a_table_in_a_folder(spark, sf001, tmp_path):
     tables = in_folders(spark, sf001, tmp_path, "landed_objects")
     assert same_rows(jobs.streaming_customer_upsert(spark, tables), customers.customer_latest_upsert(spark, sf001))
+
+
+def test_event_counts_of_a_table_in_a_folder(spark, sf001, tmp_path):
+    tables = in_folders(spark, sf001, tmp_path, "validate_requests")
+    assert same_rows(jobs.streaming_event_counts(spark, tables), jobs.streaming_event_counts(spark, sf001))
