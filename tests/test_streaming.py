@@ -123,3 +123,8 @@ def test_customer_upsert_of_a_table_in_a_folder(spark, sf001, tmp_path):
 def test_event_counts_of_a_table_in_a_folder(spark, sf001, tmp_path):
     tables = in_folders(spark, sf001, tmp_path, "validate_requests")
     assert same_rows(jobs.streaming_event_counts(spark, tables), jobs.streaming_event_counts(spark, sf001))
+
+
+def test_header_validation_of_tables_in_folders(spark, sf001, tmp_path):
+    tables = in_folders(spark, sf001, tmp_path, "validate_requests", "landed_objects")
+    assert same_rows(jobs.streaming_header_validation(spark, tables), validation.header_validation_job(spark, sf001))
