@@ -133,3 +133,8 @@ def test_header_validation_of_tables_in_folders(spark, sf001, tmp_path):
 def test_folder_alerts_of_a_table_in_a_folder(spark, sf001, tmp_path):
     tables = in_folders(spark, sf001, tmp_path, "landed_objects")
     assert same_rows(jobs.streaming_new_folder_alerts(spark, tables), jobs.streaming_new_folder_alerts(spark, sf001))
+
+
+def test_quarantine_of_a_table_in_a_folder(spark, sf001, tmp_path):
+    tables = in_folders(spark, sf001, tmp_path, "landed_objects")
+    assert same_rows(jobs.streaming_quarantine(spark, tables), jobs.streaming_quarantine(spark, sf001))
