@@ -6,7 +6,7 @@ size n gives n - 1 edges, never n^2 pairs. In every round each node joins the
 neighbour that comes first in that round's random order, and edges are
 rewritten between the joined nodes. Loops and repeats drop out, so the graph
 shrinks by a constant factor a round, long chains included, until no edge is
-left. Lineage is cut with reliable checkpoints.
+left. Each round is stored, so that plans do not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.session import shared_dir
+from lakeward.session import stored
 
 
 def star_edges(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
@@ -30,8 +30,7 @@ def star_edges(memberships: DataFrame, node: str = "node", group: str = "group")
 
 def linked_components(edges: DataFrame) -> DataFrame:
     """Smallest node of its component for every node that has an edge to another: (node, label)."""
-    shared_dir(edges.sparkSession)
-    edges = edges.select("src", "dst").where("src != dst").distinct().checkpoint()
+    edges = stored(edges.select("src", "dst").where("src != dst").distinct(), "edges")
     joined: list[DataFrame] = []
     while not edges.isEmpty():
         seed = F.lit(len(joined))
@@ -41,12 +40,12 @@ def linked_components(edges: DataFrame) -> DataFrame:
 
         both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         first = both.groupBy("src").agg(F.min(rank("dst")).alias("first"))
-        to = first.select(F.col("src").alias("node"), F.least("first", rank("src"))["node"].alias("to")).checkpoint()
+        to = stored(first.select(F.col("src").alias("node"), F.least("first", rank("src"))["node"].alias("to")), "joined")
         ends = edges.join(to.select(F.col("node").alias("src"), F.col("to").alias("s")), "src").join(
             to.select(F.col("node").alias("dst"), F.col("to").alias("d")), "dst"
         )
         # One direction per pair lets repeats drop out.
-        edges = ends.where("s != d").select(F.least("s", "d").alias("src"), F.greatest("s", "d").alias("dst")).distinct().checkpoint()
+        edges = stored(ends.where("s != d").select(F.least("s", "d").alias("src"), F.greatest("s", "d").alias("dst")).distinct(), "edges")
         joined.append(to)
     if not joined:
         return edges.select(F.col("src").alias("node"), F.col("dst").alias("label"))
@@ -55,7 +54,7 @@ def linked_components(edges: DataFrame) -> DataFrame:
     for to in reversed(joined[:-1]):
         later = root.select(F.col("node").alias("to"), F.col("to").alias("root"))
         root = to.join(later, "to", "left").select("node", F.coalesce("root", "to").alias("to"))
-    root = root.checkpoint()
+    root = stored(root, "roots")
     smallest = root.groupBy("to").agg(F.min("node").alias("label"))
     return root.join(smallest, "to").select("node", "label")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.operators import ordered
 from lakeward.operators.asof import asof_latest
-from lakeward.operators.components import components, star_edges
+from lakeward.operators.components import components, linked_components, star_edges
 from lakeward.operators.ordered import lag_within, last_non_null_within
 
 
@@ -116,3 +116,11 @@ def test_slices_are_ranges_whatever_their_number(spark):
         assert max(got.count(s) for s in set(got)) <= 3 * len(rows) / slices + 3
     assert len(plans) == 1
     assert ordered.with_slices(df.limit(0), ["key", "n"], 7).isEmpty()
+
+
+def test_rounds_of_contraction_leave_short_plans(spark):
+    # What Spark infers about a round must not add up over the rounds.
+    links = spark.range(60).selectExpr("id src", "id + 1 dst")
+    labels = linked_components(links)
+    assert labels.groupBy("label").count().collect() == [(0, 61)]
+    assert len(labels._jdf.queryExecution().optimizedPlan().constraints().mkString(" ")) < 1000
