@@ -48,3 +48,22 @@ def test_spelling_groups_report_every_member(spark):
 def test_crawls_examine_files_in_the_table_folder(spark, sf001):
     got = recrawl.crawl_history(landed.load(spark, sf001), read_table(spark, sf001, "crawl_targets"))
     assert {r.folder.rstrip("/").rsplit("/", 1)[-1] for r in got.select("folder").distinct().collect()} >= {"uploads", "backfill"}
+
+
+def test_values_that_many_customers_share_give_the_same_duplicates(spark, monkeypatch):
+    # Made-up customers: all share one phone, and their names differ in one letter or more.
+    rows = [(i, f"ann le{chr(97 + i % 7)}{'x' * (i % 3)}", f"mail{i % 5}", "5550100100") for i in range(60)]
+    customers = spark.createDataFrame(rows, "customer_id long, name string, local string, digits string")
+    apart = {tuple(r) for r in profiling.duplicate_customers(customers).collect()}
+    monkeypatch.setattr(profiling, "COMMON_VALUE", 10)
+    assert {tuple(r) for r in profiling.duplicate_customers(customers).collect()} == apart
+    assert {r[1] for r in apart if r[2:] == ("digits", "local")} == set(range(1, 60))
+
+
+def test_shortened_texts_are_not_shuffled(spark):
+    # Made-up customers: pairs with one name and nearly the same address.
+    rows = spark.range(2000).selectExpr("id customer_id", "concat('name', id div 2) name", "concat('address', id) local", "cast(null as string) digits")
+    plan = profiling.duplicate_customers(rows)._jdf.queryExecution().executedPlan().toString()
+    made = plan.index("Generate inline(flatten")
+    assert "Window" in plan[:made]
+    assert "Exchange" not in plan[plan.index("Window"):made]
