@@ -1,5 +1,7 @@
 """Rows survive split runs, partition folders, spelling groups and late crawls."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from lakeward.plans import catalog, incremental, profiling, recrawl
@@ -67,3 +69,9 @@ def test_shortened_texts_are_not_shuffled(spark):
     made = plan.index("Generate inline(flatten")
     assert "Window" in plan[:made]
     assert "Exchange" not in plan[plan.index("Window"):made]
+
+
+def test_column_types_are_inferred_without_sorting_the_values(spark, sf001):
+    files = catalog.target_objects(landed.load(spark, sf001), read_table(spark, sf001, "crawl_targets"))
+    plan = catalog.data_columns(catalog.scoped_records(files))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"
