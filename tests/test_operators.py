@@ -124,3 +124,11 @@ def test_rounds_of_contraction_leave_short_plans(spark):
     labels = linked_components(links)
     assert labels.groupBy("label").count().collect() == [(0, 61)]
     assert len(labels._jdf.queryExecution().optimizedPlan().constraints().mkString(" ")) < 1000
+
+
+def test_only_keys_at_a_boundary_are_carried_between_slices(spark):
+    rows = spark.range(4000).selectExpr("id div 4 k", "id t")
+    sliced = ordered.with_slices(rows, ["k", "t"], 8, ["k"])
+    assert 0 < sliced.where("_cut").select("k").distinct().count() <= 7
+    plan = lag_within(rows, ["k"], ["t"], ["t"], 8)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
