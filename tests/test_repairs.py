@@ -75,3 +75,9 @@ def test_column_types_are_inferred_without_sorting_the_values(spark, sf001):
     files = catalog.target_objects(landed.load(spark, sf001), read_table(spark, sf001, "crawl_targets"))
     plan = catalog.data_columns(catalog.scoped_records(files))._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"
+
+
+def test_header_columns_are_summed_up_once(spark, sf001):
+    files = catalog.target_objects(landed.load(spark, sf001), read_table(spark, sf001, "crawl_targets"))
+    plan = catalog.inferred_columns(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode(names" not in plan
