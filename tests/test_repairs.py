@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lakeward.plans import catalog, incremental, profiling, recrawl
+from lakeward.plans import catalog, incremental, jobs, profiling, recrawl
 from lakeward.session import new_work_path, read_table
 from lakeward.sources import landed
 
@@ -81,3 +81,9 @@ def test_header_columns_are_summed_up_once(spark, sf001):
     files = catalog.target_objects(landed.load(spark, sf001), read_table(spark, sf001, "crawl_targets"))
     plan = catalog.inferred_columns(files)._jdf.queryExecution().optimizedPlan().toString()
     assert "posexplode(names" not in plan
+
+
+def test_convert_inputs_are_matched_without_their_joins(spark, sf001):
+    requests = jobs.convert_requests(read_table(spark, sf001, "job_requests"))
+    plan = jobs.convert_inputs(requests, landed.load(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "in_path" not in plan
