@@ -101,16 +101,19 @@ def curate(
 
     Returns a small report: the publish error, if any.
     """
-    # Parse once; keep the parsed records (not the raw bytes) for the passes below.
-    parsed = landed.parse(landed.tree(landed.raw_zone(objects))).drop("body")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    # Cut into fields once; the records are kept for the passes below.
+    keep = ["bucket", "object_key"]
+    records = landed.records_outer(landed.parse(landed.tree(landed.raw_zone(objects))), keep)
+    records = records.select(*keep, "reject", "record_no", "bad", "field_count", "expected", *landed.by_name())
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path:
-            write_table(quarantine_rows(parsed), quarantine_path)
-        rows = distinct_records(landed.customer_records(parsed))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            write_table(quarantined(records, keep), quarantine_path)
+        rows = distinct_records(records.where(F.col("record_no").isNotNull() & ~F.col("bad")))
         error = None
         if rules is not None and results_path:
+            # Read again by the write below.
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 outcome = quality.evaluate(rows, rules.where(F.col("ruleset") == ruleset), CUSTOMER_COLUMNS)
                 outcome = outcome.select("rule_id", "observed", "outcome")
@@ -121,7 +124,7 @@ def curate(
         write_table(rows, curated_path, "parquet", compression="snappy")
         rows.unpersist()
     finally:
-        parsed.unpersist()
+        records.unpersist()
     return {"publish_error": error}
 
 

@@ -17,9 +17,6 @@ FAILED = "FAILED"
 RECOVERED = "RECOVERED"
 REASON_NO_RECORDS = "no customer record"
 
-#: Digests of 64 characters: about 50 MB when broadcast.
-BROADCAST_DIGESTS = 500_000
-
 
 def replay(
     spark: SparkSession, objects: DataFrame, corrected: DataFrame, curated_path: str, quarantine_path: str, remaining_path: str
@@ -58,11 +55,13 @@ def replay(
         F.count_if(good).alias("records"),
     )
 
-    records = rows.where(good).select("object_id", *CUSTOMER_COLUMNS, landed.record_key().alias("_key"))
+    short = F.xxhash64(*CUSTOMER_COLUMNS).alias("_hash")
+    records = rows.where(good).select("object_id", *CUSTOMER_COLUMNS, landed.record_key().alias("_key"), short)
     records = records.dropDuplicates(["object_id", "_key"])
     # The curated zone is only filtered by the few corrected records, never shuffled for them.
-    curated = spark.read.parquet(curated_path).select(landed.record_key().alias("_key"))
-    known = semi_join_checked(curated, records.select("_key").distinct(), "_key", BROADCAST_DIGESTS)
+    # Digests are made just for rows whose short hash one of them has.
+    curated = spark.read.parquet(curated_path).select(*CUSTOMER_COLUMNS, short)
+    known = semi_join_checked(curated, records.select("_hash").distinct(), "_hash").select(landed.record_key().alias("_key"))
     new = records.join(known, "_key", "left_anti").checkpoint()
     recovered = new.groupBy(F.col("object_id").alias("corrected_id")).agg(F.count(F.lit(1)).alias("recovered"))
 

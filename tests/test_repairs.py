@@ -4,7 +4,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from lakeward.plans import catalog, incremental, jobs, profiling, recrawl
+import small_lake
+from lakeward.plans import catalog, curation, incremental, jobs, profiling, recrawl
 from lakeward.session import new_work_path, read_table
 from lakeward.sources import landed
 
@@ -87,3 +88,13 @@ def test_convert_inputs_are_matched_without_their_joins(spark, sf001):
     requests = jobs.convert_requests(read_table(spark, sf001, "job_requests"))
     plan = jobs.convert_inputs(requests, landed.load(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert "in_path" not in plan
+
+
+def test_curation_cuts_files_into_fields_once(spark, tmp_path, monkeypatch):
+    objects, cut = landed.load(spark, small_lake.write(spark, tmp_path)), []
+    original = landed.records_outer
+    monkeypatch.setattr(landed, "records_outer", lambda *a: cut.append(a) or original(*a))
+    curated, held = new_work_path(spark, "once-curated"), new_work_path(spark, "once-held")
+    curation.curate(spark, objects, curated, quarantine_path=held)
+    assert len(cut) == 1
+    assert (spark.read.parquet(curated).count(), spark.read.parquet(held).count()) == (5, 2)
