@@ -90,6 +90,21 @@ def test_convert_inputs_are_matched_without_their_joins(spark, sf001):
     assert "in_path" not in plan
 
 
+def test_converts_write_only_records_that_are_asked_for(spark, sf01, monkeypatch):
+    plans, original = [], jobs.write_table
+
+    def write(df, *args, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        original(df, *args, **options)
+
+    monkeypatch.setattr(jobs, "write_table", write)
+    jobs.convert_idempotent_rerun(spark, sf01)
+    assert plans
+    for plan in plans:
+        assert "Window" not in plan, "inputs are matched again by each write"
+        assert "LeftSemi" in plan
+
+
 def test_curation_cuts_files_into_fields_once(spark, tmp_path, monkeypatch):
     objects, cut = landed.load(spark, small_lake.write(spark, tmp_path)), []
     original = landed.records_outer
