quality_observations: count values before taking their minimum and maximum

Symptom: profiling the columns shuffles every distinct value three times over, as key, minimum and maximum, and sorts all values of all rows first.
Evidence: on ten times sf0.1 the stage that profiles the distinct rows takes 39 CPU seconds, 155 MB of memory in its largest task and writes 89 MB of shuffle.
Fix: an exact profile groups equal values with their count by hash, and takes minimum, maximum and distinct count from those groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 991 -> 793 s, shuffle 2.42 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 32 -> 43 s, peak JVM execution memory of a task 805 -> 443 MB; at 6 GB of input CPU 5978 -> 3573 s, shuffle 14.65 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 52 -> 72 s, peak JVM execution memory of a task 785 -> 785 MB; with hot keys, at 1 GB of input CPU 1382 -> 691 s, shuffle 2.42 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 805 -> 443 MB.

@@ -34,16 +34,19 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = T
     HyperLogLog++ sketch (column ``distinct_estimate``, relative standard
     deviation ``rsd``) for large tables. Min and max compare UTF-8 bytes.
     """
-    columns = list(columns or df.columns)
-    lf = long_form(df, columns)
-    distinct = (
-        F.count_distinct("value").alias("distinct_count")
-        if exact
-        else F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")
-    )
-    return lf.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
+    lf = long_form(df, list(columns or df.columns))
+    if exact:
+        # Values are counted first, by hash: minima and maxima of texts make Spark sort, so they see each value once.
+        values = lf.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        rows = F.sum("n")
+        nulls = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+        distinct = F.count("value").alias("distinct_count")
+    else:
+        values, rows, nulls = lf, F.count(F.lit(1)), F.count_if(F.col("value").isNull())
+        distinct = F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate")
+    return values.groupBy("column_name").agg(
+        rows.alias("row_count"),
+        nulls.alias("null_count"),
         distinct,
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lakeward.operators import ordered
+from lakeward.operators import ordered, quality
 from lakeward.operators.asof import asof_latest
 from lakeward.operators.components import components, linked_components, star_edges
 from lakeward.operators.ordered import lag_within, last_non_null_within
@@ -132,3 +132,17 @@ def test_only_keys_at_a_boundary_are_carried_between_slices(spark):
     assert 0 < sliced.where("_cut").select("k").distinct().count() <= 7
     plan = lag_within(rows, ["k"], ["t"], ["t"], 8)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_exact_profiles_count_nulls_repeats_and_empty_texts(spark):
+    rows = spark.createDataFrame([("b", None), ("b", None), ("", None), (None, None), ("B", None)], "x string, y string")
+    got = {r.column_name: tuple(r)[1:] for r in quality.profile(rows).collect()}
+    assert got == {"x": (5, 1, 3, "", "b"), "y": (5, 5, 0, None, None)}
+    assert quality.profile(rows.limit(0)).isEmpty()
+
+
+def test_exact_profiles_sort_only_distinct_values(spark):
+    rows = spark.range(10).selectExpr("cast(id % 3 as string) x", "cast(id as string) y")
+    plan = quality.profile(rows)._jdf.queryExecution().executedPlan().toString()
+    # The last part of the plan is what runs before any shuffle.
+    assert "Sort" not in plan.split("Exchange")[-1]
