@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeward.functions import csvtext
 from lakeward.functions.values import digits_id
 from lakeward.operators.joins import checked_broadcast
-from lakeward.session import new_work_path
+from lakeward.session import kept, new_work_path
 from lakeward.sinks import snapshots
 from lakeward.sinks.writers import write_table
 from lakeward.sources import landed
@@ -116,17 +116,19 @@ def erase_from_files(files: DataFrame, requests: DataFrame, rejected_path: str)
     file: (object_id, removed, remaining, size_after).
     """
     spark = files.sparkSession
-    files = files.select("object_id", "object_key", "path")
-    wanted, _ = checked_broadcast(requests.select("customer_id").where("customer_id is not null").distinct().withColumn("_wanted", F.lit(True)))
-    path = new_work_path(spark, "erasure-found")
-    record_ids(with_bodies(files)).join(wanted, "customer_id", "left").where("reject is not null or _wanted").select(
-        "object_id", "reject", "record_no").write.parquet(path)
-    found = spark.read.parquet(path)
-    write_table(files.join(found.where("reject is not null").select("object_id", "reject"), "object_id"), rejected_path)
-
-    hits = found.where("reject is null").groupBy("object_id").agg(F.array_sort(F.collect_set("record_no")).alias("record_nos"))
-    path = new_work_path(spark, "erasure-contents")
-    without_records(with_bodies(files.join(hits, "object_id"))).drop("object_key").write.parquet(path)
+    ids = requests.select("customer_id").where("customer_id is not null").distinct()
+    with kept(files.select("object_id", "object_key", "path")) as files, kept(ids) as ids:
+        wanted, _ = checked_broadcast(ids.withColumn("_wanted", F.lit(True)))
+        path = new_work_path(spark, "erasure-found")
+        record_ids(with_bodies(files)).join(wanted, "customer_id", "left").where("reject is not null or _wanted").select(
+            "object_id", "reject", "record_no").write.parquet(path)
+        found = spark.read.parquet(path)
+        write_table(files.join(found.where("reject is not null").select("object_id", "reject"), "object_id"), rejected_path)
+
+        hits = found.where("reject is null").groupBy("object_id").agg(F.array_sort(F.collect_set("record_no")).alias("record_nos"))
+        path = new_work_path(spark, "erasure-contents")
+        with kept(files.join(hits, "object_id")) as changed:
+            without_records(with_bodies(changed)).drop("object_key").write.parquet(path)
     contents = spark.read.parquet(path).withColumn("size_after", F.octet_length("body").cast("long"))
     path = new_work_path(spark, "erasure-report")
     replace_files(contents).write.parquet(path)
@@ -139,6 +141,7 @@ def erase_from_table(spark: SparkSession, root: str, requests: DataFrame) -> Non
     Rows whose id is not a number stay. Earlier snapshots still hold the erased
     rows until the data's owner expires them.
     """
-    wanted, _ = checked_broadcast(requests.select(F.col("customer_id").alias("_id")).distinct())
-    rows = snapshots.read_published(spark, root)
-    snapshots.publish(rows.join(wanted, digits_id(F.col("customerid")) == F.col("_id"), "left_anti"), root)
+    with kept(requests.select(F.col("customer_id").alias("_id")).distinct()) as ids:
+        wanted, _ = checked_broadcast(ids)
+        rows = snapshots.read_published(spark, root)
+        snapshots.publish(rows.join(wanted, digits_id(F.col("customerid")) == F.col("_id"), "left_anti"), root)

@@ -39,3 +39,20 @@ def test_requested_customers_leave_the_table(spark, tmp_path):
     snapshots.publish(spark.createDataFrame([("050", "a"), ("5", "b"), (None, "c"), ("x", "d")], "customerid string, firstname string"), root)
     erasure.erase_from_table(spark, root, spark.createDataFrame([(50,), (None,)], "customer_id long"))
     assert {r.firstname for r in snapshots.read_published(spark, root).collect()} == {"b", "c", "d"}
+
+
+def test_files_and_requests_are_listed_once(spark, tmp_path):
+    # Made-up files with three customers, of whom one asks to be erased, twice.
+    paths = [tmp_path / f"{k}.csv" for k in range(3)]
+    for path in paths:
+        path.write_text("customerid\n49\n50\n51\n")
+    listed = spark.sparkContext.accumulator(0)
+
+    def counted(rows, schema):
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows).map(lambda r: listed.add(1) or r), schema)
+
+    files = counted([(k, f"uploads/{k}.csv", str(p)) for k, p in enumerate(paths)], "object_id long, object_key string, path string")
+    requests = counted([(50,), (50,)], "customer_id long")
+    assert erasure.erase_from_files(files, requests, f"{tmp_path}/rejected").count() == 3
+    assert {p.read_text() for p in paths} == {"customerid\n49\n51\n"}
+    assert listed.value == 5
