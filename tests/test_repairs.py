@@ -84,6 +84,21 @@ def test_header_columns_are_summed_up_once(spark, sf001):
     assert "posexplode(names" not in plan
 
 
+def test_a_crawl_picks_the_current_versions_once(spark, tmp_path):
+    rows = landed.load(spark, small_lake.write(spark, tmp_path)).collect()
+    rows.append(rows[0])  # listed twice, so its two records count twice
+    read = spark.sparkContext.accumulator(0)
+    objects = spark.createDataFrame(spark.sparkContext.parallelize(rows).map(lambda r: read.add(1) or r), small_lake.SCHEMA)
+    targets = spark.createDataFrame(
+        [(1, "t_once", None, None, small_lake.RAW_BUCKET, None)],
+        "target_id long, database_name string, database_description string, location_uri string, bucket string, prefix string",
+    )
+    catalog.crawl_and_register(spark, objects, targets)
+    assert (spark.table("t_once.uploads").count(), spark.table("t_once.crm").count()) == (6, 2)
+    # For the versions, for the records and for the folders.
+    assert read.value == 3 * len(rows)
+
+
 def test_convert_inputs_are_matched_without_their_joins(spark, sf001):
     requests = jobs.convert_requests(read_table(spark, sf001, "job_requests"))
     plan = jobs.convert_inputs(requests, landed.load(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
